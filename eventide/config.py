@@ -81,3 +81,46 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return os.path.abspath(path)
+
+
+def stage(df, purpose: str):
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where a plan would otherwise recompute an expensive input (such as
+    parsing the topic) for each of its actions. The written table also cuts
+    the lineage, so a lost executor costs a re-read, not a re-parse.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.mode("error").parquet(path)
+    return spark.read.parquet(path)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs whose Python code runs on executors (stateful processors, batch
+    handlers) need the package there; it is zipped into the shared folder and
+    distributed with ``addPyFile``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = fresh_dir(spark, "pyfiles")
+    local = local_path(target)
+    if local is None:
+        staging = tempfile.mkdtemp(prefix="eventide-zip-")
+        archive = shutil.make_archive(os.path.join(staging, "eventide"), "zip",
+                                      os.path.dirname(package_dir), "eventide")
+        spark.sparkContext.addPyFile(archive)
+    else:
+        os.makedirs(local, exist_ok=True)
+        archive = shutil.make_archive(os.path.join(local, "eventide"), "zip",
+                                      os.path.dirname(package_dir), "eventide")
+        spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

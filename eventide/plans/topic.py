@@ -48,7 +48,7 @@ def topic_ingest_failfast(spark: SparkSession, base: str) -> DataFrame:
 
 def transaction_log_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 1: one log line per valid record, with its hourly output folder."""
-    t = valid_transactions(spark, base)
+    t = valid_transactions(spark, base, landed=False)
     return t.select(*COORDS, text.hour_bucket("arrival_ms").alias("bucket"),
                     text.log_line("user_id", "category", "amount", "event_time_ms").alias("line"))
 
@@ -70,7 +70,7 @@ def ingest_rejects_by_hour(spark: SparkSession, base: str) -> DataFrame:
 
 def running_totals_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 3: per valid record, the user's running count and total, with its line."""
-    t = valid_transactions(spark, base).select(*COORDS, "record_id", "user_id", "amount")
+    t = valid_transactions(spark, base, columns=[*COORDS, "record_id", "user_id", "amount"])
     r = running.running_totals(t, "user_id", order="record_id")
     return r.select(*COORDS, "user_id", "running_count", "running_total",
                     text.running_line("user_id", "running_count", "running_total").alias("line"))
@@ -78,7 +78,7 @@ def running_totals_job(spark: SparkSession, base: str) -> DataFrame:
 
 def category_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 2: per category, on-time count and total per 10 s window, emitted when closed."""
-    t = valid_transactions(spark, base).select("record_id", "category", "amount", "event_time_ms")
+    t = valid_transactions(spark, base, columns=["record_id", "category", "amount", "event_time_ms"])
     s = lateness.closed_window_summary(t, Profile(10_000, 5_000, 0), "category", order="record_id")
     return s.withColumn("line", text.summary_line("window_start_ms", "window_end_ms", "category",
                                                   "txn_count", "total"))
@@ -86,7 +86,7 @@ def category_summary_job(spark: SparkSession, base: str) -> DataFrame:
 
 def late_data_audit_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 4: window panes corrected by allowed-late records, and too-late records diverted."""
-    t = valid_transactions(spark, base).select(*COORDS, "record_id", *TYPED)
+    t = valid_transactions(spark, base, columns=[*COORDS, "record_id", *TYPED])
     c = lateness.classify(t, Profile(10_000, 5_000, 5_000), order="record_id")
     panes = lateness.window_panes(c, Profile(10_000, 5_000, 5_000), "category", False, order="record_id")
     pane_rows = panes.select(
@@ -102,7 +102,7 @@ def late_data_audit_job(spark: SparkSession, base: str) -> DataFrame:
 
 def inactivity_monitor_job(spark: SparkSession, base: str, timeout_ms: int = 30_000) -> DataFrame:
     """Job 5: an activity row per valid record and an alert per silence longer than the timeout."""
-    t = valid_transactions(spark, base).select("record_id", "user_id", "amount", "arrival_ms")
+    t = valid_transactions(spark, base, columns=["record_id", "user_id", "amount", "arrival_ms"])
     activity = t.select(F.lit("activity").alias("kind"), "user_id", F.col("arrival_ms").alias("at_ms"),
                         amount_or_zero("amount").alias("amount"))
     alerts = inactivity.inactivity_alerts(t, timeout_ms, None, "user_id", "arrival_ms", "record_id") \
@@ -115,7 +115,7 @@ def inactivity_monitor_job(spark: SparkSession, base: str, timeout_ms: int = 30_
 
 def user_totals_merge(spark: SparkSession, base: str) -> DataFrame:
     """Current per-user totals after the whole topic: count, total, last arrival."""
-    t = valid_transactions(spark, base).select("record_id", "user_id", "amount", "arrival_ms")
+    t = valid_transactions(spark, base, columns=["record_id", "user_id", "amount", "arrival_ms"])
     return group_totals(t, ["user_id"], amount_or_zero("amount"), "record_id",
                         extra_aggs=[F.max("arrival_ms").alias("last_arrival_ms")]) \
         .select("user_id", "txn_count", "total", "last_arrival_ms")
@@ -201,7 +201,7 @@ def running_totals_from_snapshot(spark: SparkSession, base: str, snapshot_id: in
         & (F.col("topic") == F.lit(TOPIC)))
     starts = offsets.latest_commits(commits, ["kafka_partition"]) \
         .select("kafka_partition", F.col("next_offset").alias("start_offset"))
-    t = valid_transactions(spark, base).select(*COORDS, "record_id", "user_id", "amount")
+    t = valid_transactions(spark, base, columns=[*COORDS, "record_id", "user_id", "amount"])
     t = offsets.offsets_at_or_after(t, starts)
     r = running.resumed_running_totals(t, balances, "user_id", order="record_id")
     return r.select(*COORDS, "user_id", "running_count", "running_total")

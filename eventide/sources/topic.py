@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.config import stage
 from eventide.functions.jsonmsg import parse_transaction
 from eventide.sources.tables import TOPIC, epoch_ms, topic_records
 
@@ -28,6 +29,15 @@ def topic_transactions(spark: SparkSession, base: str, topic: str = TOPIC) -> Da
     return parse_records(records)
 
 
-def valid_transactions(spark: SparkSession, base: str, topic: str = TOPIC) -> DataFrame:
-    """Only the records that parse; invalid ones belong to the quarantine."""
-    return topic_transactions(spark, base, topic).filter(F.col("ok"))
+def valid_transactions(spark: SparkSession, base: str, topic: str = TOPIC,
+                       columns: list[str] | None = None, landed: bool = True) -> DataFrame:
+    """Only the records that parse; invalid ones belong to the quarantine.
+
+    With ``landed`` the parsed rows (only ``columns``) are written once to the
+    shared folder and read back, so a job that scans its input several times
+    parses each message once.
+    """
+    valid = topic_transactions(spark, base, topic).filter(F.col("ok"))
+    if columns:
+        valid = valid.select(*columns)
+    return stage(valid, "landed-transactions") if landed else valid
