@@ -1,0 +1,105 @@
+"""Stop-and-resume runs of the streaming jobs, and the fan-out job.
+
+Each restart job stages the topic records that arrived up to a stop time,
+runs the job until it has processed them and stops it, then stages the rest
+and starts the job again from the same checkpoint. The output of both runs
+together is returned; it equals one uninterrupted run.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from eventide.config import fresh_dir, ship_package
+from eventide.functions import text
+from eventide.operators.lateness import Profile
+from eventide.sources.tables import TOPIC, read_table
+from eventide.streaming import jobs
+from eventide.streaming.replay import file_stream, stage_in_order
+from eventide.streaming.windows import read_outputs
+
+AVAILABLE_NOW = {"availableNow": True}
+BATCHES_PER_RUN = 2
+
+
+def _topic(spark: SparkSession, base: str) -> DataFrame:
+    t = read_table(spark, base, "txn_topic").filter(F.col("topic") == F.lit(TOPIC))
+    return t.select("record_id", "kafka_partition", "kafka_offset", "msg_key", "value", "record_ts")
+
+
+def _stop_time(topic: DataFrame) -> int:
+    """Default stop: halfway through the arrival clock."""
+    row = topic.agg(F.min(F.unix_millis(F.col("record_ts").cast("timestamp"))).alias("lo"),
+                    F.max(F.unix_millis(F.col("record_ts").cast("timestamp"))).alias("hi")).first()
+    return (row["lo"] + row["hi"]) // 2
+
+
+def run_with_restart(spark: SparkSession, base: str, start, stop_ms: int | None = None) -> str:
+    """Run ``start(stream, root, checkpoint, trigger)`` twice around a stop; return its root."""
+    ship_package(spark)
+    work = fresh_dir(spark, "restart")
+    topic = _topic(spark, base)
+    cut = stop_ms if stop_ms is not None else _stop_time(topic)
+    arrival = F.unix_millis(F.col("record_ts").cast("timestamp"))
+    source = f"{work}/source"
+    for part in (topic.filter(arrival <= F.lit(cut)), topic.filter(arrival > F.lit(cut))):
+        stage_in_order(part, "record_id", source, BATCHES_PER_RUN)
+        stream = file_stream(spark, source, topic.schema)
+        jobs.run_available(start(stream, f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW))
+    return f"{work}/out"
+
+
+def running_totals_restart(spark: SparkSession, base: str, stop_ms: int | None = None) -> DataFrame:
+    """Job 3 stopped at a time and resumed from its checkpoint: both runs' rows."""
+    root = run_with_restart(spark, base, jobs.start_running_totals_job, stop_ms)
+    rows = jobs.read_sink(spark, root, "rows")
+    return rows.select("kafka_partition", "kafka_offset", "user_id", "running_count", "running_total", "line")
+
+
+def category_summary_restart(spark: SparkSession, base: str, stop_ms: int | None = None) -> DataFrame:
+    """Job 2 stopped and resumed: every closed window exactly once."""
+    def start(stream, root, checkpoint, trigger):
+        return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 0), False)
+    out = read_outputs(spark, run_with_restart(spark, base, start, stop_ms))
+    end = F.col("window_start_ms") + F.lit(10_000)
+    return out.select("window_start_ms", end.alias("window_end_ms"), F.col("key").alias("category"),
+                      "txn_count", "total",
+                      text.summary_line("window_start_ms", end, "key", "txn_count", "total").alias("line"))
+
+
+def _audit_rows(out: DataFrame) -> DataFrame:
+    end = F.col("window_start_ms") + F.lit(10_000)
+    panes = out.filter(F.col("kind") == "pane").select(
+        F.lit("ontime").alias("output"), "window_start_ms", F.col("key").alias("category"), "txn_count",
+        F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("long").alias("kafka_offset"),
+        text.pane_line("window_start_ms", end, "key", "txn_count").alias("line"))
+    late = out.filter(F.col("kind") == "late").select(
+        F.lit("late").alias("output"), F.lit(None).cast("long").alias("window_start_ms"),
+        F.col("key").alias("category"), F.lit(None).cast("long").alias("txn_count"),
+        "kafka_partition", "kafka_offset",
+        text.late_line("user_id", "key", "amount", "event_time_ms").alias("line"))
+    return panes.unionByName(late)
+
+
+def late_data_audit_restart(spark: SparkSession, base: str, stop_ms: int | None = None) -> DataFrame:
+    """Job 4 stopped and resumed: panes and late records without repeats or losses."""
+    def start(stream, root, checkpoint, trigger):
+        return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 5_000), True)
+    return _audit_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
+
+
+def fan_out(spark: SparkSession, base: str) -> DataFrame:
+    """Job 1's lines written to two sinks from one computation per micro-batch.
+
+    The ``file`` sink is a folder of UTF-8 JSON lines in hourly folders, the
+    ``copy`` sink a Parquet folder; both are written per batch id, so a
+    retried batch replaces its own output. The run is stopped half-way and
+    resumed from its checkpoint.
+    """
+    root = run_with_restart(spark, base, jobs.start_transaction_log_job)
+    copy = jobs.read_sink(spark, root, "copy").select(
+        F.lit("copy").alias("sink"), "kafka_partition", "kafka_offset", "line")
+    files = jobs.read_sink(spark, root, "file", "json").select(
+        F.lit("file").alias("sink"), F.col("kafka_partition").cast("int"), F.col("kafka_offset").cast("long"), "line")
+    return files.unionByName(copy)
