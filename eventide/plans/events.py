@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions import text
 from eventide.functions.jsonmsg import transaction_json
-from eventide.functions.money import amount_or_zero
+from eventide.functions.money import amount_or_zero, cents
 from eventide.functions.timewin import window_start
 from eventide.operators import inactivity, lateness, running
 from eventide.operators.blocks import Scan, keyed_scan
@@ -433,6 +433,17 @@ def event_delay_quantiles(spark: SparkSession, base: str, accuracy: int = 20_000
                         for i, n in enumerate(["p50_ms", "p90_ms", "p99_ms", "p999_ms"])])
 
 
+def window_apply(spark: SparkSession, base: str) -> DataFrame:
+    """A whole-window function on every (category, 10 s window): count, total, largest transaction."""
+    from eventide.config import ship_package
+    from eventide.operators.window_apply import LARGEST_SCHEMA, largest_in_window
+    from eventide.operators.window_apply import window_apply as apply_windows
+    ship_package(spark)
+    df = txn_events(spark, base).select("seq", "txn_id", "category", "amount", "event_time_ms")
+    out = apply_windows(df, largest_in_window, LARGEST_SCHEMA)
+    return out.withColumn("total", cents("total"))
+
+
 def report_lines(spark: SparkSession, base: str) -> DataFrame:
     """All five job results over the table, rendered as their text lines."""
     summary = window_summary_closed(spark, base).select(
