@@ -103,3 +103,11 @@ def fan_out(spark: SparkSession, base: str) -> DataFrame:
     files = jobs.read_sink(spark, root, "file", "json").select(
         F.lit("file").alias("sink"), F.col("kafka_partition").cast("int"), F.col("kafka_offset").cast("long"), "line")
     return files.unionByName(copy)
+
+
+def inactivity_monitor_restart(spark: SparkSession, base: str, stop_ms: int | None = None) -> DataFrame:
+    """Job 5 stopped and resumed: pending silences carry over; the end of input fires the rest."""
+    from eventide.streaming.inactivity import InactivityEngine
+    root = run_with_restart(spark, base, jobs.start_inactivity_job, stop_ms)
+    InactivityEngine(root).flush(spark)
+    return spark.read.parquet(root + "/out").select("kind", "user_id", "at_ms", "amount", "line")

@@ -115,6 +115,17 @@ def start_transaction_log_job(records: DataFrame, root: str, checkpoint: str, tr
             .trigger(**trigger).start())
 
 
+def start_inactivity_job(records: DataFrame, root: str, checkpoint: str, trigger: dict,
+                         timeout_ms: int = 30_000):
+    """Job 5 as a stream: activity rows and inactivity alerts on the arrival clock."""
+    from eventide.streaming.inactivity import InactivityEngine
+    parsed = parsed_records(records)
+    valid = parsed.filter(F.col("ok")).select("record_id", "arrival_ms", "user_id", "amount")
+    engine = InactivityEngine(root, timeout_ms, "record_id")
+    return (valid.writeStream.foreachBatch(engine).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
 def run_available(query) -> None:
     """Process everything currently available, then stop."""
     run_to_end(query)
