@@ -39,11 +39,15 @@ def topic_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_ingest_failfast(spark: SparkSession, base: str) -> DataFrame:
-    """Strict ingest: the job fails at an unreadable record, quoting its raw value."""
+    """Strict ingest: the job fails at an unreadable record, quoting its raw value.
+
+    The check is the filter itself (true for a valid record, an error
+    otherwise), so no projection or count can skip it.
+    """
     t = topic_transactions(spark, base)
-    checked = t.withColumn("_check", F.when(~F.col("ok"), F.raise_error(
-        F.concat(F.lit("Failed to parse Transaction from: "), F.coalesce(F.col("value"), F.lit("null"))))))
-    return checked.filter(F.col("_check").isNull() | F.col("ok")).select(*COORDS, *TYPED)
+    message = F.concat(F.lit("Failed to parse Transaction from: "), F.coalesce(F.col("value"), F.lit("null")))
+    checked = t.filter(F.when(F.col("ok"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
+    return checked.select(*COORDS, *TYPED)
 
 
 def transaction_log_job(spark: SparkSession, base: str) -> DataFrame:

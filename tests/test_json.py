@@ -53,3 +53,20 @@ def test_export_round_trips(spark):
     back = spark.createDataFrame([(r.v,) for r in out], "v string") \
         .select(parse_transaction(F.col("v")).alias("p")).collect()
     assert [r.p.user_id for r in back] == ['a"b', None, "u", "u"]
+
+
+def test_failfast_stops_at_an_invalid_record(spark, tmp_path):
+    import pytest
+    from eventide.plans import topic
+    # Topic records made up for the test: one valid message, one truncated.
+    rows = [(1, "transactions", 0, 10, "u", '{"userId":"u","amount":1.0,"eventTime":5}'),
+            (2, "transactions", 0, 11, "u", '{"userId":"u","amo')]
+    df = spark.createDataFrame(rows, "record_id long, topic string, kafka_partition int, kafka_offset long, "
+                                     "msg_key string, value string") \
+        .withColumn("record_ts", F.current_timestamp())
+    df.write.parquet(str(tmp_path / "txn_topic.parquet"))
+    with pytest.raises(Exception, match="Failed to parse Transaction"):
+        topic.topic_ingest_failfast(spark, str(tmp_path)).count()
+    ok = spark.read.parquet(str(tmp_path / "txn_topic.parquet")).filter("record_id = 1")
+    ok.write.parquet(str(tmp_path / "good" / "txn_topic.parquet"))
+    assert topic.topic_ingest_failfast(spark, str(tmp_path / "good")).count() == 1
