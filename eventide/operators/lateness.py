@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.money import amount_or_zero
 from eventide.functions.timewin import window_start
-from eventide.operators.blocks import Scan, keyed_scan, plan_blocks
+from eventide.operators.blocks import Scan, keyed_scan
 from eventide.operators.totals import group_totals
 
 ON_TIME, ALLOWED_LATE, TOO_LATE = "on_time", "allowed_late", "too_late"
@@ -63,7 +63,7 @@ def with_max_before(df: DataFrame, order: str = "seq", time_col: str = "event_ti
 
 
 def classify(df: DataFrame, profile: Profile = REFERENCE, order: str = "seq",
-             time_col: str = "event_time_ms", key: str | None = "category") -> DataFrame:
+             time_col: str = "event_time_ms") -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``max_before_ms`` and ``lateness``."""
     out = with_max_before(df, order, time_col)
     out = out.withColumn("window_start_ms", window_start(event_time(out, time_col), profile.window_ms))
@@ -73,8 +73,7 @@ def classify(df: DataFrame, profile: Profile = REFERENCE, order: str = "seq",
     lateness = (F.when(m.isNull() | (m < end + F.lit(profile.bound_ms)), F.lit(ON_TIME))
                 .when(m < end + F.lit(profile.bound_ms + profile.grace_ms), F.lit(ALLOWED_LATE))
                 .otherwise(F.lit(TOO_LATE)))
-    out = out.withColumn("lateness", lateness)
-    return out if key is None else out
+    return out.withColumn("lateness", lateness)
 
 
 def largest_event_time(df: DataFrame, time_col: str = "event_time_ms"):
@@ -133,4 +132,4 @@ def closed_window_summary(df: DataFrame, profile: Profile = Profile(10_000, 5_00
 
 
 __all__ = ["Profile", "REFERENCE", "SCALED", "classify", "with_max_before", "window_panes",
-           "closed_window_summary", "largest_event_time", "plan_blocks"]
+           "closed_window_summary", "largest_event_time"]
