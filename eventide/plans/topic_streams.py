@@ -1,9 +1,11 @@
-"""Stop-and-resume runs of the streaming jobs, and the fan-out job.
-
-Each restart job stages the topic records that arrived up to a stop time,
-runs the job until it has processed them and stops it, then stages the rest
-and starts the job again from the same checkpoint. The output of both runs
-together is returned; it equals one uninterrupted run.
+"""The five jobs as checkpointed streams over the topic, their restarts, and the fan-out.
+
+A job run stages the topic's records as ordered files (a Kafka topic on a
+cluster), runs the streaming job over them from the earliest record until all
+input is processed, and returns what its sinks committed. A restart run
+stages the records that arrived up to a stop time, runs the job and stops
+it, then stages the rest and starts the job again from the same checkpoint;
+the output of both runs together equals one uninterrupted run.
 """
 
 from __future__ import annotations
@@ -35,15 +37,25 @@ def _stop_time(topic: DataFrame) -> int:
     return (row["lo"] + row["hi"]) // 2
 
 
-def run_with_restart(spark: SparkSession, base: str, start, stop_ms: int | None = None) -> str:
-    """Run ``start(stream, root, checkpoint, trigger)`` twice around a stop; return its root."""
+def run_with_restart(spark: SparkSession, base: str, start, stop_ms: int | None = None,
+                     restart: bool = True) -> str:
+    """Run ``start(stream, root, checkpoint, trigger)`` over the topic and return its output root.
+
+    With ``restart`` the first run sees the records up to the stop time and
+    stops; the second resumes from its checkpoint over the rest. Without it
+    the job runs once over the whole topic from its earliest record.
+    """
     ship_package(spark)
-    work = fresh_dir(spark, "restart")
+    work = fresh_dir(spark, "restart" if restart else "job")
     topic = _topic(spark, base)
-    cut = stop_ms if stop_ms is not None else _stop_time(topic)
     arrival = F.unix_millis(F.col("record_ts").cast("timestamp"))
+    if restart:
+        cut = stop_ms if stop_ms is not None else _stop_time(topic)
+        runs = [topic.filter(arrival <= F.lit(cut)), topic.filter(arrival > F.lit(cut))]
+    else:
+        runs = [topic]
     source = f"{work}/source"
-    for part in (topic.filter(arrival <= F.lit(cut)), topic.filter(arrival > F.lit(cut))):
+    for part in runs:
         stage_in_order(part, "record_id", source, BATCHES_PER_RUN)
         stream = file_stream(spark, source, topic.schema)
         jobs.run_available(start(stream, f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW))
@@ -61,7 +73,10 @@ def category_summary_restart(spark: SparkSession, base: str, stop_ms: int | None
     """Job 2 stopped and resumed: every closed window exactly once."""
     def start(stream, root, checkpoint, trigger):
         return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 0), False)
-    out = read_outputs(spark, run_with_restart(spark, base, start, stop_ms))
+    return _summary_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
+
+
+def _summary_rows(out: DataFrame) -> DataFrame:
     end = F.col("window_start_ms") + F.lit(10_000)
     return out.select("window_start_ms", end.alias("window_end_ms"), F.col("key").alias("category"),
                       "txn_count", "total",
@@ -89,6 +104,41 @@ def late_data_audit_restart(spark: SparkSession, base: str, stop_ms: int | None
     return _audit_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
 
 
+def transaction_log_job(spark: SparkSession, base: str) -> DataFrame:
+    """Job 1 as a checkpointed stream over the topic: log lines in hourly folders, invalid records quarantined."""
+    root = run_with_restart(spark, base, jobs.start_transaction_log_job, restart=False)
+    return jobs.read_sink(spark, root, "copy").select("kafka_partition", "kafka_offset", "bucket", "line")
+
+
+def running_totals_job(spark: SparkSession, base: str) -> DataFrame:
+    """Job 3 as a checkpointed stream with per-user state."""
+    root = run_with_restart(spark, base, jobs.start_running_totals_job, restart=False)
+    return jobs.read_sink(spark, root, "rows").select(
+        "kafka_partition", "kafka_offset", "user_id", "running_count", "running_total", "line")
+
+
+def category_summary_job(spark: SparkSession, base: str) -> DataFrame:
+    """Job 2 as a checkpointed stream: each closed window once."""
+    def start(stream, root, checkpoint, trigger):
+        return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 0), False)
+    return _summary_rows(read_outputs(spark, run_with_restart(spark, base, start, restart=False)))
+
+
+def late_data_audit_job(spark: SparkSession, base: str) -> DataFrame:
+    """Job 4 as a checkpointed stream: panes to one output, too-late records to another."""
+    def start(stream, root, checkpoint, trigger):
+        return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 5_000), True)
+    return _audit_rows(read_outputs(spark, run_with_restart(spark, base, start, restart=False)))
+
+
+def inactivity_monitor_job(spark: SparkSession, base: str) -> DataFrame:
+    """Job 5 as a checkpointed stream; deadlines still pending at the end of input fire."""
+    from eventide.streaming.inactivity import InactivityEngine
+    root = run_with_restart(spark, base, jobs.start_inactivity_job, restart=False)
+    InactivityEngine(root).flush(spark)
+    return spark.read.parquet(root + "/out").select("kind", "user_id", "at_ms", "amount", "line")
+
+
 def fan_out(spark: SparkSession, base: str) -> DataFrame:
     """Job 1's lines written to two sinks from one computation per micro-batch.
 
