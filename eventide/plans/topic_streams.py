@@ -139,6 +139,32 @@ def inactivity_monitor_job(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(root + "/out").select("kind", "user_id", "at_ms", "amount", "line")
 
 
+def topic_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Land the topic as a typed table and a quarantine table, idempotent under replay.
+
+    The landing stream runs over the whole topic; then a second, fresh stream
+    replays the same records into the same tables, as a consumer rewound to
+    the earliest offset would. The tables still hold each record once.
+    """
+    from eventide.streaming.landing import read_landed
+    ship_package(spark)
+    work = fresh_dir(spark, "landing")
+    topic = _topic(spark, base)
+    stage_in_order(topic, "record_id", f"{work}/source", BATCHES_PER_RUN)
+    for run in ("first", "replay"):
+        stream = file_stream(spark, f"{work}/source", topic.schema)
+        jobs.run_available(jobs.start_landing_job(stream, f"{work}/tables", f"{work}/checkpoint-{run}",
+                                                  AVAILABLE_NOW))
+    return read_landed(spark, f"{work}/tables/typed", f"{work}/tables/quarantine")
+
+
+def user_totals_merge(spark: SparkSession, base: str) -> DataFrame:
+    """Per-user totals table upserted from each micro-batch of the topic; its final version."""
+    from eventide.streaming.upsert import TotalsUpsert
+    root = run_with_restart(spark, base, jobs.start_totals_upsert_job, restart=False)
+    return TotalsUpsert(f"{root}/totals").current(spark)
+
+
 def fan_out(spark: SparkSession, base: str) -> DataFrame:
     """Job 1's lines written to two sinks from one computation per micro-batch.
 

@@ -126,6 +126,23 @@ def start_inactivity_job(records: DataFrame, root: str, checkpoint: str, trigger
             .trigger(**trigger).start())
 
 
+def start_landing_job(records: DataFrame, root: str, checkpoint: str, trigger: dict):
+    """Land the topic: typed table and quarantine table, each record exactly once."""
+    from eventide.streaming.landing import Landing
+    parsed = parsed_records(records)
+    landing = Landing(f"{root}/typed", f"{root}/quarantine")
+    return (parsed.writeStream.foreachBatch(landing).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
+def start_totals_upsert_job(records: DataFrame, root: str, checkpoint: str, trigger: dict):
+    """Keep the per-user totals table current from each micro-batch of valid records."""
+    from eventide.streaming.upsert import TotalsUpsert
+    valid = parsed_records(records).filter(F.col("ok")).select("record_id", "user_id", "amount", "arrival_ms")
+    return (valid.writeStream.foreachBatch(TotalsUpsert(f"{root}/totals")).option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
+
+
 def run_available(query) -> None:
     """Process everything currently available, then stop."""
     run_to_end(query)
