@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from eventide.plans import events, outputs, topic
+from eventide.plans import events, outputs, streams, topic
 
 TABLES = ["txn_events", "txn_topic", "state_snapshots", "source_offsets", "sink_lines"]
 CHECKED = [
@@ -22,7 +22,9 @@ CHECKED = [
     (events, "inactivity_alerts"), (events, "inactivity_alerts_scaled"), (events, "activity_feed"),
     (events, "activity_spans"), (events, "transaction_log"), (events, "inject_late_events"),
     (events, "report_lines"), (topic, "consumer_lag"), (topic, "replay_from_offsets"),
-    (topic, "stream_replay"), (outputs, "pane_lines_final"),
+    (topic, "stream_replay"), (outputs, "pane_lines_final"), (outputs, "sink_lines_parse"),
+    (outputs, "late_lines_parse"), (outputs, "late_repair"), (streams, "text_sink_roundtrip"),
+    (streams, "window_summary_stream"), (streams, "running_totals_stream"), (streams, "window_panes_stream"),
 ]
 
 
