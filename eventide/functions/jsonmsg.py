@@ -50,14 +50,24 @@ def _kind(v: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def json_fields(value: Column | str) -> Column:
+    """The message's five fields as VARIANT values (plus the malformed-text marker)."""
+    raw = F.col(value) if isinstance(value, str) else value
+    return F.from_json(raw, _SCHEMA, _OPTIONS)
+
+
 def parse_transaction(value: Column | str) -> Column:
     """Parse a message into ``struct<ok, txn_id, user_id, category, amount, event_time_ms>``.
 
     ``ok`` is false for invalid messages, whose typed fields are then NULL.
     """
+    return typed_transaction(json_fields(value), value)
+
+
+def typed_transaction(j: Column, value: Column | str) -> Column:
+    """The typed struct from ``json_fields`` output and the raw message."""
     raw = F.col(value) if isinstance(value, str) else value
     starts_object = F.ltrim(raw).startswith("{")
-    j = F.from_json(raw, _SCHEMA, _OPTIONS)
     parsed_ok = raw.isNotNull() & starts_object & j.isNotNull() & j["_corrupt"].isNull()
 
     fields = {}

@@ -30,12 +30,14 @@ def topic_records(spark: SparkSession, base: str, topic: str = TOPIC,
                   columns: list[str] | None = None) -> DataFrame:
     """Records of one topic, each (partition, offset) once.
 
-    A segment that landed twice gives identical rows; they collapse here.
-    Test traffic on other topics is skipped by a filter the scan pushes down.
+    A segment that landed twice gives identical rows, so a hash ``distinct``
+    over the selected columns collapses them (its partial step switches
+    itself off when it removes little). Test traffic on other topics is
+    skipped by a filter the scan pushes down.
     """
     cols = columns or ["record_id", "kafka_partition", "kafka_offset", "msg_key", "value", "record_ts"]
     df = read_table(spark, base, "txn_topic").filter(F.col("topic") == F.lit(topic))
-    return df.select(*cols).dropDuplicates(["kafka_partition", "kafka_offset"])
+    return df.select(*cols).distinct()
 
 
 def epoch_ms(ts_col: str):

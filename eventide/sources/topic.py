@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.config import stage
-from eventide.functions.jsonmsg import parse_transaction
+from eventide.functions.jsonmsg import json_fields, typed_transaction
 from eventide.sources.tables import TOPIC, epoch_ms, topic_records
 
 TYPED = ["txn_id", "user_id", "category", "amount", "event_time_ms"]
@@ -19,7 +19,10 @@ TYPED = ["txn_id", "user_id", "category", "amount", "event_time_ms"]
 
 def parse_records(records: DataFrame, value: str = "value") -> DataFrame:
     """Add ``ok`` and the typed transaction fields to topic records."""
-    parsed = records.withColumn("_p", parse_transaction(F.col(value)))
+    # The JSON is parsed in its own projection, once per record; the typed
+    # fields are then read from the parsed value.
+    parsed = records.withColumn("_j", json_fields(F.col(value))) \
+        .withColumn("_p", typed_transaction(F.col("_j"), F.col(value)))
     return parsed.select(*records.columns, F.col("_p.ok").alias("ok"), *[F.col(f"_p.{c}").alias(c) for c in TYPED])
 
 
