@@ -58,18 +58,25 @@ def transaction_log_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_rejects_by_hour(spark: SparkSession, base: str) -> DataFrame:
-    """Per arrival hour: records read, valid, invalid, and valid re-sends of an earlier txnId."""
+    """Per arrival hour: records read, valid, invalid, and valid re-sends of an earlier txnId.
+
+    One window finds re-sends: valid records are grouped by txnId; every other
+    record is its own group (keyed by its coordinates), so missing txnIds
+    never form one hot group and no join back is needed.
+    """
     t = topic_transactions(spark, base)
-    w = Window.partitionBy("txn_id").orderBy("record_id")
-    valid = t.filter(F.col("ok") & F.col("txn_id").isNotNull()) \
-        .withColumn("_resent", F.row_number().over(w) > 1).select(*COORDS, "_resent")
-    t = t.join(valid, COORDS, "left")
+    has_txn = F.col("ok") & F.col("txn_id").isNotNull()
+    group = F.when(has_txn, F.concat(F.lit("t:"), F.col("txn_id"))) \
+        .otherwise(F.concat(F.lit("r:"), F.col("kafka_partition").cast("string"), F.lit(":"),
+                            F.col("kafka_offset").cast("string")))
+    w = Window.partitionBy("_group").orderBy("record_id")
+    t = t.withColumn("_group", group).withColumn("_resent", has_txn & (F.row_number().over(w) > 1))
     hour = F.col("arrival_ms") - F.pmod(F.col("arrival_ms"), F.lit(3_600_000))
     return t.groupBy(hour.alias("hour_start_ms")).agg(
         F.count(F.lit(1)).alias("records"),
         F.sum(F.when(F.col("ok"), 1).otherwise(0)).cast("long").alias("valid"),
         F.sum(F.when(F.col("ok"), 0).otherwise(1)).cast("long").alias("invalid"),
-        F.sum(F.when(F.coalesce(F.col("_resent"), F.lit(False)), 1).otherwise(0)).cast("long").alias("resent"))
+        F.sum(F.when(F.col("_resent"), 1).otherwise(0)).cast("long").alias("resent"))
 
 
 def running_totals_job(spark: SparkSession, base: str) -> DataFrame:
