@@ -36,19 +36,43 @@ def _norm(rows):
     return out
 
 
-@pytest.fixture(scope="module")
-def duck(data_dir):
-    base = os.path.join(data_dir, "sf0.01")
+def _duck(base):
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
-    return base, con
+    return con
 
 
-@pytest.mark.parametrize("module,name", CHECKED, ids=[n for _m, n in CHECKED])
-def test_matches_duckdb(spark, duck, module, name):
-    base, con = duck
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    return base, _duck(base)
+
+
+@pytest.fixture(scope="module")
+def duck_odd(data_dir):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    base = os.path.join(data_dir, "odd")
+    if not os.path.isdir(base):
+        pytest.skip("no odd tables")
+    return base, _duck(base)
+
+
+def _check(spark, base, con, module, name):
     df = getattr(module, name)(spark, base)
     rel = con.execute(getattr(module, name.upper() + "_SQL"))
     assert [d[0] for d in rel.description] == df.columns
     assert _norm(df.collect()) == _norm(rel.fetchall())
+
+
+@pytest.mark.parametrize("module,name", CHECKED, ids=[n for _m, n in CHECKED])
+def test_matches_duckdb(spark, duck, module, name):
+    _check(spark, *duck, module, name)
+
+
+BATCH_ONLY = [(m, n) for m, n in CHECKED if m is not streams]
+
+
+@pytest.mark.parametrize("module,name", BATCH_ONLY, ids=[n for _m, n in BATCH_ONLY])
+def test_matches_duckdb_on_odd_rows(spark, duck_odd, module, name):
+    _check(spark, *duck_odd, module, name)
