@@ -32,12 +32,16 @@ MAX_BLOCKS = 50_000
 
 @dataclass(frozen=True)
 class BlockLayout:
-    """How an order column is cut into blocks."""
+    """How an order column is cut into blocks (plus any extra statistics asked for)."""
 
     low: int
     high: int
     span: int
     blocks: int
+    extras: tuple = ()
+
+    def extra(self, name: str):
+        return dict(self.extras).get(name)
 
     def block_of(self, order: Column) -> Column:
         if self.blocks <= 1:
@@ -45,21 +49,26 @@ class BlockLayout:
         return F.floor((order - F.lit(self.low)) / F.lit(self.span)).cast("long")
 
 
-def plan_blocks(df: DataFrame, order: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> BlockLayout:
+def plan_blocks(df: DataFrame, order: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                extra: dict[str, Column] | None = None) -> BlockLayout:
     """Choose blocks from the order column's range and the row count.
 
-    One small aggregate (min, max, count); only three numbers reach the driver.
-    The number of blocks is capped, so anything derived per block stays small.
+    One small aggregate (min, max, count, and any ``extra`` aggregates the
+    caller needs anyway, such as the largest event time); only those numbers
+    reach the driver. The number of blocks is capped, so anything derived
+    per block stays small.
     """
+    extra = extra or {}
     row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                 F.count(F.lit(1)).alias("n")).first()
+                 F.count(F.lit(1)).alias("n"), *[c.alias(f"_x_{k}") for k, c in extra.items()]).first()
     lo, hi, n = row["lo"], row["hi"], row["n"]
+    extras = tuple((k, row[f"_x_{k}"]) for k in extra)
     if lo is None or n == 0:
-        return BlockLayout(0, 0, 1, 1)
+        return BlockLayout(0, 0, 1, 1, extras)
     blocks = max(1, min(MAX_BLOCKS, math.ceil(n / max(1, rows_per_block))))
     span = max(1, math.ceil((hi - lo + 1) / blocks))
     blocks = max(1, math.ceil((hi - lo + 1) / span))
-    return BlockLayout(int(lo), int(hi), int(span), int(blocks))
+    return BlockLayout(int(lo), int(hi), int(span), int(blocks), extras)
 
 
 def with_blocks(df: DataFrame, order: str, layout: BlockLayout) -> DataFrame:

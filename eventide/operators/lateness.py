@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.money import amount_or_zero
 from eventide.functions.timewin import window_start
-from eventide.operators.blocks import Scan, keyed_scan
+from eventide.operators.blocks import BlockLayout, Scan, keyed_scan, plan_blocks
 from eventide.operators.totals import group_totals
 
 ON_TIME, ALLOWED_LATE, TOO_LATE = "on_time", "allowed_late", "too_late"
@@ -51,21 +51,27 @@ def event_time(df: DataFrame, column: str = "event_time_ms"):
     return F.coalesce(F.col(column).cast("long"), F.lit(0).cast("long"))
 
 
+def table_layout(df: DataFrame, order: str = "seq", time_col: str = "event_time_ms") -> BlockLayout:
+    """Blocks of the order column plus the table's largest event time, in one aggregate."""
+    return plan_blocks(df, order, extra={"max_event_ms": F.max(event_time(df, time_col))})
+
+
 def with_max_before(df: DataFrame, order: str = "seq", time_col: str = "event_time_ms",
-                    name: str = "max_before_ms") -> DataFrame:
+                    name: str = "max_before_ms", layout: BlockLayout | None = None) -> DataFrame:
     """Add the largest event time among rows with a smaller ``order`` value.
 
     Rows sharing an order value (exact repeats) see the same maximum; the
     first rows get NULL. Computed block by block with a carried maximum, so
     no task ever holds more than one block.
     """
-    return keyed_scan(df, [], order, [Scan(name, event_time(df, time_col), "max", inclusive=False)])
+    return keyed_scan(df, [], order, [Scan(name, event_time(df, time_col), "max", inclusive=False)],
+                      layout=layout)
 
 
 def classify(df: DataFrame, profile: Profile = REFERENCE, order: str = "seq",
-             time_col: str = "event_time_ms") -> DataFrame:
+             time_col: str = "event_time_ms", layout: BlockLayout | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``max_before_ms`` and ``lateness``."""
-    out = with_max_before(df, order, time_col)
+    out = with_max_before(df, order, time_col, layout=layout)
     out = out.withColumn("window_start_ms", window_start(event_time(out, time_col), profile.window_ms))
     out = out.withColumn("window_end_ms", F.col("window_start_ms") + F.lit(profile.window_ms))
     m = F.col("max_before_ms")
@@ -122,8 +128,9 @@ def closed_window_summary(df: DataFrame, profile: Profile = Profile(10_000, 5_00
     Only on-time rows count (``M < end + B``); a window is emitted once the
     table's largest event time reaches ``end + B``.
     """
-    classified = classify(df, Profile(profile.window_ms, profile.bound_ms, 0), order, time_col)
-    top = largest_event_time(df, time_col)
+    layout = table_layout(df, order, time_col)
+    classified = classify(df, Profile(profile.window_ms, profile.bound_ms, 0), order, time_col, layout)
+    top = layout.extra("max_event_ms")
     on_time = classified.filter((F.col("lateness") == ON_TIME)
                                 & (F.lit(top) >= F.col("window_end_ms") + F.lit(profile.bound_ms)))
     return (group_totals(on_time, [key, "window_start_ms", "window_end_ms"],
@@ -132,4 +139,4 @@ def closed_window_summary(df: DataFrame, profile: Profile = Profile(10_000, 5_00
 
 
 __all__ = ["Profile", "REFERENCE", "SCALED", "classify", "with_max_before", "window_panes",
-           "closed_window_summary", "largest_event_time"]
+           "closed_window_summary", "largest_event_time", "table_layout"]

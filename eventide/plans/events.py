@@ -146,7 +146,11 @@ WHERE {q.lateness(10000, 5000, 5000)} = 'too_late'"""
 def window_panes(spark: SparkSession, base: str, profile: Profile = REFERENCE,
                  flush: bool = False) -> DataFrame:
     """On-time pane per closed window, then a cumulative pane per allowed-late row."""
-    return lateness.window_panes(_classified(spark, base, profile), profile, "category", flush)
+    df = txn_events(spark, base)
+    layout = lateness.table_layout(df)
+    classified = lateness.classify(df, profile, layout=layout)
+    return lateness.window_panes(classified, profile, "category", flush,
+                                 table_max_event_time=layout.extra("max_event_ms"))
 
 
 def window_panes_scaled(spark: SparkSession, base: str) -> DataFrame:

@@ -98,8 +98,10 @@ def category_summary_job(spark: SparkSession, base: str) -> DataFrame:
 def late_data_audit_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 4: window panes corrected by allowed-late records, and too-late records diverted."""
     t = valid_transactions(spark, base, columns=[*COORDS, "record_id", *TYPED])
-    c = lateness.classify(t, Profile(10_000, 5_000, 5_000), order="record_id")
-    panes = lateness.window_panes(c, Profile(10_000, 5_000, 5_000), "category", False, order="record_id")
+    layout = lateness.table_layout(t, "record_id")
+    c = lateness.classify(t, Profile(10_000, 5_000, 5_000), order="record_id", layout=layout)
+    panes = lateness.window_panes(c, Profile(10_000, 5_000, 5_000), "category", False, order="record_id",
+                                  table_max_event_time=layout.extra("max_event_ms"))
     pane_rows = panes.select(
         F.lit("ontime").alias("output"), "window_start_ms", "category", "txn_count",
         F.lit(None).cast("int").alias("kafka_partition"), F.lit(None).cast("long").alias("kafka_offset"),

@@ -22,6 +22,8 @@ def test_resume_from_snapshot_continues_the_trace(spark):
                                      "user_id string, txn_count long, amount_total double")
     out = running.resumed_running_totals(df.filter("seq > 6"), balances).orderBy("seq").collect()
     assert [(r.running_count, r.running_total) for r in out] == GOLDEN_RUNNING[6:]
+    blocked = running.resumed_running_totals(df.filter("seq > 6"), balances, rows_per_block=2)
+    assert [(r.running_count, r.running_total) for r in blocked.orderBy("seq").collect()] == GOLDEN_RUNNING[6:]
 
 
 
