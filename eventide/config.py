@@ -102,23 +102,19 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Jobs whose Python code runs on executors (stateful processors, batch
-    handlers) need the package there; it is zipped into the shared folder and
-    distributed with ``addPyFile``.
+    The code that runs on executors (stateful processors, window functions)
+    is pickled by value, so this is a safeguard for callers' own functions
+    that import the package. The package is zipped into the shared folder
+    and distributed with ``addPyFile``. When the shared folder is a remote
+    store, nothing is staged: deploy the package with ``--py-files``.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     import shutil
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles")
-    local = local_path(target)
-    if local is None:
-        staging = tempfile.mkdtemp(prefix="eventide-zip-")
-        archive = shutil.make_archive(os.path.join(staging, "eventide"), "zip",
-                                      os.path.dirname(package_dir), "eventide")
-        spark.sparkContext.addPyFile(archive)
-    else:
+    local = local_path(fresh_dir(spark, "pyfiles"))
+    if local is not None:
+        package_dir = os.path.dirname(os.path.abspath(__file__))
         os.makedirs(local, exist_ok=True)
         archive = shutil.make_archive(os.path.join(local, "eventide"), "zip",
                                       os.path.dirname(package_dir), "eventide")

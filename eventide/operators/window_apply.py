@@ -12,14 +12,19 @@ rest of its partition in memory.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.timewin import window_start
 
+# Window functions defined here travel to Python workers by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def window_apply(df: DataFrame, fn: Callable[[object, int, int, pd.DataFrame], pd.DataFrame], schema: str,
                  key: str = "category", window_ms: int = 10_000, order: str = "seq",
