@@ -40,7 +40,8 @@ class FanOut:
 
     The batch is computed once (persisted), then each sink writes it to
     ``<root>/<sink>/batch=<id>``, replacing that folder if the batch is
-    retried. ``sinks`` maps a sink name to ``(format, select, partition_by)``.
+    retried; ``root`` must be a folder that belongs to this job. ``sinks``
+    maps a sink name to ``(format, select, partition_by)``.
     """
 
     def __init__(self, root: str, sinks: dict[str, tuple[str, Callable[[DataFrame], DataFrame], list[str]]],
