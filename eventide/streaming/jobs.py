@@ -58,7 +58,10 @@ class FanOut:
                     writer = writer.partitionBy(*partition_by)
                 writer.save(f"{self.root}/{name}/batch={batch_id}")
             if self.console:
-                batch.select("line").show(truncate=False)
+                # A console is a debugging sink: every line passes through the driver,
+                # one partition at a time.
+                for row in batch.select("line").toLocalIterator():
+                    print(row.line)
         finally:
             batch.unpersist()
 
