@@ -174,7 +174,8 @@ SELECT l.group_id, l.kafka_partition, l.next_offset,
          AS lag_records
 FROM l"""
 
-REPLAY_GROUP = "txn-log-writer"
+# Default group: it stopped committing part-way through the day, so a restart has records to replay.
+REPLAY_GROUP = "late-audit"
 
 
 def replay_from_offsets(spark: SparkSession, base: str, group_id: str = REPLAY_GROUP,
