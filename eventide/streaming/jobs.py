@@ -93,24 +93,56 @@ def start_running_totals_job(records: DataFrame, root: str, checkpoint: str, tri
             .trigger(**trigger).start())
 
 
+def window_lines(profile: Profile, panes: bool):
+    """Text lines of the window engine's results, by output and hour folder.
+
+    Window results go to the hour of their window's start, late records to
+    the hour of their arrival.
+    """
+    def render(out: DataFrame) -> DataFrame:
+        start = F.col("window_start_ms")
+        end = start + F.lit(profile.window_ms)
+        if panes:
+            line = F.when(F.col("kind") == "pane", text.pane_line(start, end, "key", "txn_count")) \
+                .otherwise(text.late_line("user_id", "key", "amount", "event_time_ms"))
+            output = F.when(F.col("kind") == "pane", F.lit("ontime")).otherwise(F.lit("late"))
+        else:
+            line = text.summary_line(start, end, "key", "txn_count", "total")
+            output = F.lit("summary")
+        bucket = F.when(F.col("kind") == "pane", text.hour_bucket(start)).otherwise(text.hour_bucket("arrival_ms"))
+        return out.select(output.alias("output"), bucket.alias("bucket"), line.alias("value"))
+    return render
+
+
 def start_window_job(records: DataFrame, root: str, checkpoint: str, trigger: dict, profile: Profile,
                      panes: bool):
-    """Jobs 2 and 4 as a stream: the strict-watermark window engine over valid records."""
+    """Jobs 2 and 4 as a stream: the strict-watermark window engine over valid records.
+
+    Results are kept as typed rows and written as text lines into hourly
+    folders (``lines/batch=<id>/output=<summary|ontime|late>/bucket=<hour>``).
+    """
     parsed = parsed_records(records)
     valid = parsed.filter(F.col("ok")).select(*COORDS, "record_id", "arrival_ms", *TYPED)
     engine = WindowEngine(root, profile, "category", "record_id", panes=panes,
-                          late_columns=[*COORDS, "user_id", "amount", "event_time_ms"])
+                          late_columns=[*COORDS, "user_id", "amount", "event_time_ms", "arrival_ms"],
+                          render=window_lines(profile, panes))
     return (valid.writeStream.foreachBatch(engine).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
 def start_transaction_log_job(records: DataFrame, root: str, checkpoint: str, trigger: dict,
                               console: bool = False):
-    """Job 1 as a stream: one log line per valid record into hourly folders, invalid ones quarantined."""
+    """Job 1 as a stream: one log line per valid record into hourly folders, invalid ones quarantined.
+
+    Sinks: ``log`` (plain UTF-8 lines by arrival hour), ``file`` (the same
+    lines as JSON with their coordinates), ``copy`` (Parquet) and
+    ``quarantine`` (raw values of unreadable records).
+    """
     parsed = parsed_records(records).withColumn(
         "line", text.log_line("user_id", "category", "amount", "event_time_ms")) \
         .withColumn("bucket", text.hour_bucket("arrival_ms"))
     sinks = {
+        "log": ("text", lambda b: b.filter(F.col("ok")).select("bucket", F.col("line").alias("value")), ["bucket"]),
         "file": ("json", lambda b: b.filter(F.col("ok")).select(*COORDS, "bucket", "line"), ["bucket"]),
         "copy": ("parquet", lambda b: b.filter(F.col("ok")).select(*COORDS, "bucket", "line"), []),
         "quarantine": ("parquet", _quarantine, []),
