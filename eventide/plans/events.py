@@ -306,21 +306,30 @@ FROM r LEFT JOIN b ON r.user_id IS NOT DISTINCT FROM b.user_id
 WINDOW w AS (PARTITION BY r.user_id ORDER BY r.seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
 
 
-def state_snapshot(spark: SparkSession, base: str, cut_ms: int | None = None) -> DataFrame:
-    """Per-user state as of an arrival cut: count, unrounded sum, last seq.
+def state_snapshot(spark: SparkSession, base: str, cut_ms: int | None = None,
+                   write_to: str | None = None) -> DataFrame:
+    """Per-user state as of an arrival cut: count, unrounded sum, last seq, written as a table.
 
     The sum is taken in arrival order (a scan over blocks), exactly as the
-    running job holds it; the last row of each user carries the state.
+    running job holds it; the last row of each user carries the state. The
+    snapshot is written as a new Parquet table (by default a fresh folder in
+    the shared folder) under ``cut_ms=<cut>``, so the cut travels with it,
+    and the written table is returned.
     """
+    from eventide.config import fresh_dir
     df = txn_events(spark, base).select("seq", "user_id", "amount", "arrival_ms")
-    if cut_ms is not None:
-        df = df.filter(F.col("arrival_ms") <= F.lit(cut_ms))
+    if cut_ms is None:
+        cut_ms = df.agg(F.max("arrival_ms")).first()[0]
+    df = df.filter(F.col("arrival_ms") <= F.lit(cut_ms))
     scanned = keyed_scan(df, ["user_id"], "seq",
                          [Scan("_n", F.lit(1).cast("long"), "sum"), Scan("_s", amount_or_zero("amount"), "sum")])
-    return scanned.groupBy("user_id").agg(
+    snap = scanned.groupBy("user_id").agg(
         F.max("_n").alias("txn_count"),
         F.max_by("_s", "_n").alias("amount_total"),
         F.max("seq").alias("last_seq"))
+    target = write_to or fresh_dir(spark, "state-snapshot")
+    snap.write.mode("errorifexists").parquet(f"{target}/cut_ms={cut_ms}")
+    return spark.read.parquet(target).select("user_id", "txn_count", "amount_total", "last_seq")
 
 
 STATE_SNAPSHOT_SQL = f"""

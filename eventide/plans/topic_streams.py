@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import fresh_dir, ship_package
 from eventide.functions import text
+from eventide.operators import offsets
 from eventide.operators.lateness import Profile
 from eventide.sources.tables import TOPIC, read_table
 from eventide.streaming import jobs
@@ -165,6 +166,36 @@ def user_totals_merge(spark: SparkSession, base: str) -> DataFrame:
     return TotalsUpsert(f"{root}/totals").current(spark)
 
 
+def running_totals_from_snapshot(spark: SparkSession, base: str, snapshot_id: int = 2) -> DataFrame:
+    """Job 3 started from a savepoint: snapshot balances as initial state, topic from the snapshot's offsets.
+
+    The stream reads each partition from the offset committed with the
+    snapshot (the rest of the topic is never read) and the stateful processor
+    starts every user from the saved count and unrounded total.
+    """
+    from eventide.streaming.running import running_totals_stream
+    ship_package(spark)
+    work = fresh_dir(spark, "from-snapshot")
+    snaps = read_table(spark, base, "state_snapshots").filter(F.col("snapshot_id") == F.lit(snapshot_id))
+    balances = snaps.select("user_id", "txn_count", "amount_total").dropDuplicates(["user_id"]) \
+        .withColumn("last_order", F.lit(-1).cast("long"))
+    commits = read_table(spark, base, "source_offsets").filter(
+        (F.col("group_id") == F.lit("user-running-totals")) & (F.col("snapshot_id") == F.lit(snapshot_id))
+        & (F.col("topic") == F.lit(TOPIC)))
+    starts = offsets.latest_commits(commits, ["kafka_partition"]) \
+        .select("kafka_partition", F.col("next_offset").alias("start_offset"))
+    topic = _topic(spark, base)
+    stage_in_order(offsets.offsets_at_or_after(topic, starts), "record_id", f"{work}/source", BATCHES_PER_RUN)
+    valid = jobs.parsed_records(file_stream(spark, f"{work}/source", topic.schema)).filter(F.col("ok"))
+    totals = running_totals_stream(valid.select(*jobs.COORDS, "record_id", "user_id", "amount"), "user_id",
+                                   "record_id", "amount", [*jobs.COORDS, "record_id"], initial=balances)
+    query = (totals.writeStream.format("parquet").option("path", f"{work}/sink")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
+    jobs.run_available(query)
+    return spark.read.parquet(f"{work}/sink").select(
+        "kafka_partition", "kafka_offset", "user_id", "running_count", "running_total")
+
+
 def fan_out(spark: SparkSession, base: str) -> DataFrame:
     """Job 1's lines written to two sinks from one computation per micro-batch.
 

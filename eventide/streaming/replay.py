@@ -38,13 +38,16 @@ def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int =
             .option("latestFirst", "false").parquet(path))
 
 
-def kafka_source(spark: SparkSession, servers: str, topic: str = "transactions") -> DataFrame:
-    """The topic from its earliest offset, value as text, with the record's coordinates.
+def kafka_source(spark: SparkSession, servers: str, topic: str = "transactions",
+                 starting: dict[int, int] | None = None) -> DataFrame:
+    """The topic from its earliest offset (or from ``starting``: partition -> offset), value as text.
 
     Needs the Kafka connector on the classpath of the cluster.
     """
+    import json
+    start = "earliest" if not starting else json.dumps({topic: {str(p): int(o) for p, o in starting.items()}})
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", "earliest").load())
+           .option("subscribe", topic).option("startingOffsets", start).load())
     return raw.select(F.col("partition").cast("int").alias("kafka_partition"),
                       F.col("offset").alias("kafka_offset"),
                       F.col("key").cast("string").alias("msg_key"),
