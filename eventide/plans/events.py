@@ -435,6 +435,27 @@ SELECT seq, txn_id, user_id, category, amount,
 FROM txn_events"""
 
 
+def resent_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Transactions delivered more than once: deliveries, first and last seq, re-send delay.
+
+    A delivery is one ``seq``; exact repeats of one delivery count once.
+    The jobs count every delivery, so this is the list a consumer needs to
+    deduplicate by ``txn_id``.
+    """
+    d = txn_events(spark, base).filter(F.col("txn_id").isNotNull()).select("txn_id", "seq", "arrival_ms").distinct()
+    g = d.groupBy("txn_id").agg(F.count(F.lit(1)).alias("deliveries"), F.min("seq").alias("first_seq"),
+                                F.max("seq").alias("last_seq"),
+                                (F.max("arrival_ms") - F.min("arrival_ms")).alias("resend_delay_ms"))
+    return g.filter(F.col("deliveries") > 1)
+
+
+RESENT_TRANSACTIONS_SQL = """
+SELECT txn_id, count(*) AS deliveries, min(seq) AS first_seq, max(seq) AS last_seq,
+       max(arrival_ms) - min(arrival_ms) AS resend_delay_ms
+FROM (SELECT DISTINCT txn_id, seq, arrival_ms FROM txn_events WHERE txn_id IS NOT NULL)
+GROUP BY txn_id HAVING count(*) > 1"""
+
+
 def event_delay_quantiles(spark: SparkSession, base: str, accuracy: int = 20_000) -> DataFrame:
     """Approximate arrival-delay quantiles per category (mergeable sketches)."""
     df = txn_events(spark, base).filter(F.col("event_time_ms").isNotNull())

@@ -178,6 +178,30 @@ FROM l"""
 REPLAY_GROUP = "late-audit"
 
 
+def offset_rewinds(spark: SparkSession, base: str) -> DataFrame:
+    """Commits where a consumer group moved back within a partition (a rewind).
+
+    Per (group, partition), commits in time order (ties by commit id); a
+    commit whose position is below the previous one rewinds by the
+    difference, and that many records are processed again.
+    """
+    commits = read_table(spark, base, "source_offsets")
+    w = Window.partitionBy("group_id", "kafka_partition").orderBy("committed_at", "commit_id")
+    c = commits.withColumn("_prev", F.lag("next_offset").over(w))
+    return c.filter(F.col("next_offset") < F.col("_prev")).select(
+        "group_id", "kafka_partition", F.unix_millis(F.col("committed_at").cast("timestamp")).alias("committed_at_ms"),
+        F.col("_prev").alias("from_offset"), F.col("next_offset").alias("to_offset"),
+        (F.col("_prev") - F.col("next_offset")).alias("rewound_offsets"))
+
+
+OFFSET_REWINDS_SQL = """
+SELECT group_id, kafka_partition, epoch_us(committed_at) // 1000 AS committed_at_ms, prv AS from_offset,
+       next_offset AS to_offset, prv - next_offset AS rewound_offsets
+FROM (SELECT *, lag(next_offset) OVER (PARTITION BY group_id, kafka_partition ORDER BY committed_at, commit_id) AS prv
+      FROM source_offsets)
+WHERE next_offset < prv"""
+
+
 def replay_from_offsets(spark: SparkSession, base: str, group_id: str = REPLAY_GROUP,
                         before_ms: int | None = None) -> DataFrame:
     """Records a consumer group reprocesses when restarted from its last commit before a time.
