@@ -42,7 +42,7 @@ class Profile:
     grace_ms: int = 5_000
 
 
-REFERENCE = Profile(10_000, 5_000, 5_000)
+STANDARD = Profile(10_000, 5_000, 5_000)
 SCALED = Profile(3_600_000, 1_800_000, 1_800_000)
 
 
@@ -68,7 +68,7 @@ def with_max_before(df: DataFrame, order: str = "seq", time_col: str = "event_ti
                       layout=layout)
 
 
-def classify(df: DataFrame, profile: Profile = REFERENCE, order: str = "seq",
+def classify(df: DataFrame, profile: Profile = STANDARD, order: str = "seq",
              time_col: str = "event_time_ms", layout: BlockLayout | None = None) -> DataFrame:
     """Add ``window_start_ms``, ``window_end_ms``, ``max_before_ms`` and ``lateness``."""
     out = with_max_before(df, order, time_col, layout=layout)
@@ -87,7 +87,7 @@ def largest_event_time(df: DataFrame, time_col: str = "event_time_ms"):
     return df.agg(F.max(event_time(df, time_col))).first()[0]
 
 
-def window_panes(classified: DataFrame, profile: Profile = REFERENCE, key: str = "category",
+def window_panes(classified: DataFrame, profile: Profile = STANDARD, key: str = "category",
                  flush: bool = False, order: str = "seq",
                  table_max_event_time: int | None = None) -> DataFrame:
     """Window results with allowed lateness, from rows tagged by ``classify``.
@@ -138,5 +138,5 @@ def closed_window_summary(df: DataFrame, profile: Profile = Profile(10_000, 5_00
             .select("window_start_ms", "window_end_ms", key, "txn_count", "total"))
 
 
-__all__ = ["Profile", "REFERENCE", "SCALED", "classify", "with_max_before", "window_panes",
+__all__ = ["Profile", "STANDARD", "SCALED", "classify", "with_max_before", "window_panes",
            "closed_window_summary", "largest_event_time", "table_layout"]

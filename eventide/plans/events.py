@@ -18,7 +18,7 @@ from eventide.functions.money import amount_or_zero, cents
 from eventide.functions.timewin import window_start
 from eventide.operators import inactivity, lateness, running
 from eventide.operators.blocks import Scan, keyed_scan
-from eventide.operators.lateness import REFERENCE, SCALED, Profile, event_time
+from eventide.operators.lateness import STANDARD, SCALED, Profile, event_time
 from eventide.operators.totals import group_totals
 from eventide.plans import sqlparts as q
 from eventide.sources.tables import read_table, txn_events
@@ -97,7 +97,7 @@ WATERMARK_PROGRESS_SQL = f"""
 SELECT seq, {q.max_before()} AS max_before_ms, {q.max_before()} - 5001 AS watermark_ms FROM txn_events"""
 
 
-def lateness_classes(spark: SparkSession, base: str, profile: Profile = REFERENCE) -> DataFrame:
+def lateness_classes(spark: SparkSession, base: str, profile: Profile = STANDARD) -> DataFrame:
     """Every row classed on_time / allowed_late / too_late for its category window."""
     return _classified(spark, base, profile).select("seq", "window_start_ms", "category", "lateness")
 
@@ -114,11 +114,11 @@ SELECT seq, {q.win_start('t', p.window_ms)} AS window_start_ms, category,
 FROM (SELECT *, {q.et0()} AS t, {q.max_before()} AS m FROM txn_events)"""
 
 
-LATENESS_CLASSES_SQL = _classes_sql(REFERENCE)
+LATENESS_CLASSES_SQL = _classes_sql(STANDARD)
 LATENESS_CLASSES_SCALED_SQL = _classes_sql(SCALED)
 
 
-def late_events(spark: SparkSession, base: str, profile: Profile = REFERENCE) -> DataFrame:
+def late_events(spark: SparkSession, base: str, profile: Profile = STANDARD) -> DataFrame:
     """The side output: rows past their window's grace period, unchanged."""
     df = txn_events(spark, base)
     return _classified(spark, base, profile).filter(F.col("lateness") == lateness.TOO_LATE) \
@@ -143,7 +143,7 @@ FROM (SELECT *, {q.et0()} AS t, {q.max_before()} AS m FROM txn_events)
 WHERE {q.lateness(10000, 5000, 5000)} = 'too_late'"""
 
 
-def window_panes(spark: SparkSession, base: str, profile: Profile = REFERENCE,
+def window_panes(spark: SparkSession, base: str, profile: Profile = STANDARD,
                  flush: bool = False) -> DataFrame:
     """On-time pane per closed window, then a cumulative pane per allowed-late row."""
     df = txn_events(spark, base)
@@ -177,13 +177,13 @@ FROM r LEFT JOIN w ON r.category IS NOT DISTINCT FROM w.category AND r.ws = w.ws
 WHERE r.cls = 'allowed_late'"""
 
 
-WINDOW_PANES_SQL = _panes_sql(REFERENCE)
+WINDOW_PANES_SQL = _panes_sql(STANDARD)
 WINDOW_PANES_SCALED_SQL = _panes_sql(SCALED)
 
 
 def window_final_counts(spark: SparkSession, base: str) -> DataFrame:
     """Final count per category window: on-time plus allowed-late rows."""
-    c = _classified(spark, base, REFERENCE).filter(F.col("lateness") != lateness.TOO_LATE)
+    c = _classified(spark, base, STANDARD).filter(F.col("lateness") != lateness.TOO_LATE)
     return c.groupBy("window_start_ms", "window_end_ms", "category") \
         .agg(F.count(F.lit(1)).alias("txn_count"))
 
@@ -197,7 +197,7 @@ WHERE {q.lateness(10000, 5000, 5000)} <> 'too_late' GROUP BY ALL"""
 
 def late_share_by_window(spark: SparkSession, base: str) -> DataFrame:
     """Per category window: how many rows were on time, allowed late, too late."""
-    c = _classified(spark, base, REFERENCE)
+    c = _classified(spark, base, STANDARD)
 
     def n(cls):
         return F.sum(F.when(F.col("lateness") == cls, 1).otherwise(0)).cast("long").alias(cls)
@@ -412,11 +412,11 @@ def json_export(spark: SparkSession, base: str) -> DataFrame:
                      transaction_json("txn_id", "user_id", "category", "amount", "event_time_ms").alias("value"))
 
 
-def inject_late_events(spark: SparkSession, base: str, profile: str = "reference",
+def inject_late_events(spark: SparkSession, base: str, profile: str = "standard",
                        delay_ms: int = 20_000) -> DataFrame:
     """A lateness test table: a chosen tenth of rows moved back in event time.
 
-    The reference profile moves rows with ``seq % 10 = 0`` back by
+    The standard profile moves rows with ``seq % 10 = 0`` back by
     ``delay_ms``; the scaled profile moves ``seq % 10 = 0`` back 2 h and
     ``seq % 10 = 5`` back 1 h. Everything else is unchanged.
     """
