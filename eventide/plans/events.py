@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.config import stage
 from eventide.functions import text
 from eventide.functions.jsonmsg import transaction_json
 from eventide.functions.money import amount_or_zero, cents
@@ -148,7 +149,9 @@ def window_panes(spark: SparkSession, base: str, profile: Profile = STANDARD,
     """On-time pane per closed window, then a cumulative pane per allowed-late row."""
     df = txn_events(spark, base)
     layout = lateness.table_layout(df)
-    classified = lateness.classify(df, profile, layout=layout)
+    # Classified once and written: the on-time counts and the late updates both read it.
+    classified = stage(lateness.classify(df.select("seq", "category", "event_time_ms"), profile, layout=layout),
+                       "classified")
     return lateness.window_panes(classified, profile, "category", flush,
                                  table_max_event_time=layout.extra("max_event_ms"))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventide.config import stage
 from eventide.functions import text
 from eventide.functions.money import amount_or_zero
 from eventide.operators import inactivity, lateness, offsets, running
@@ -99,7 +100,8 @@ def late_data_audit_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 4: window panes corrected by allowed-late records, and too-late records diverted."""
     t = valid_transactions(spark, base, columns=[*COORDS, "record_id", *TYPED])
     layout = lateness.table_layout(t, "record_id")
-    c = lateness.classify(t, Profile(10_000, 5_000, 5_000), order="record_id", layout=layout)
+    # Classified once and written: both the panes and the late output read it.
+    c = stage(lateness.classify(t, Profile(10_000, 5_000, 5_000), order="record_id", layout=layout), "classified")
     panes = lateness.window_panes(c, Profile(10_000, 5_000, 5_000), "category", False, order="record_id",
                                   table_max_event_time=layout.extra("max_event_ms"))
     pane_rows = panes.select(
