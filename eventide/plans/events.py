@@ -22,7 +22,7 @@ from eventide.operators.blocks import Scan, keyed_scan
 from eventide.operators.lateness import STANDARD, SCALED, Profile, event_time
 from eventide.operators.totals import group_totals
 from eventide.plans import sqlparts as q
-from eventide.sources.tables import read_table, txn_events
+from eventide.sources.tables import epoch_ms, read_table, txn_events
 
 # ---------------------------------------------------------------- windows
 
@@ -287,7 +287,7 @@ RUNNING_TOTALS_BY_CATEGORY_SQL = _running_sql("category")
 
 def _snapshot_balances(spark: SparkSession, base: str, snapshot_id: int) -> tuple[DataFrame, int]:
     snaps = read_table(spark, base, "state_snapshots").filter(F.col("snapshot_id") == F.lit(snapshot_id))
-    taken = snaps.agg(F.max(F.unix_millis(F.col("taken_at").cast("timestamp")))).first()[0]
+    taken = snaps.agg(F.max(epoch_ms(snaps, "taken_at"))).first()[0]
     balances = snaps.select("user_id", "txn_count", "amount_total").dropDuplicates(["user_id"])
     return balances, taken
 

@@ -139,7 +139,7 @@ def user_totals_merge(spark: SparkSession, base: str) -> DataFrame:
 def stream_replay(spark: SparkSession, base: str, topic: str = TOPIC) -> DataFrame:
     """The topic's records as a replay delivers them (batch form)."""
     r = topic_records(spark, base, topic)
-    return r.select(*COORDS, "msg_key", "value", epoch_ms("record_ts").alias("arrival_ms"))
+    return r.select(*COORDS, "msg_key", "value", epoch_ms(r, "record_ts").alias("arrival_ms"))
 
 
 STREAM_REPLAY_SQL = """
@@ -191,7 +191,7 @@ def offset_rewinds(spark: SparkSession, base: str) -> DataFrame:
     w = Window.partitionBy("group_id", "kafka_partition").orderBy("committed_at", "commit_id")
     c = commits.withColumn("_prev", F.lag("next_offset").over(w))
     return c.filter(F.col("next_offset") < F.col("_prev")).select(
-        "group_id", "kafka_partition", F.unix_millis(F.col("committed_at").cast("timestamp")).alias("committed_at_ms"),
+        "group_id", "kafka_partition", epoch_ms(commits, "committed_at").alias("committed_at_ms"),
         F.col("_prev").alias("from_offset"), F.col("next_offset").alias("to_offset"),
         (F.col("_prev") - F.col("next_offset")).alias("rewound_offsets"))
 
@@ -214,7 +214,7 @@ def replay_from_offsets(spark: SparkSession, base: str, group_id: str = REPLAY_G
     commits = read_table(spark, base, "source_offsets") \
         .filter((F.col("group_id") == F.lit(group_id)) & (F.col("topic") == F.lit(TOPIC)))
     if before_ms is not None:
-        commits = commits.filter(F.unix_millis(F.col("committed_at").cast("timestamp")) <= F.lit(before_ms))
+        commits = commits.filter(epoch_ms(commits, "committed_at") <= F.lit(before_ms))
     starts = offsets.latest_commits(commits, ["kafka_partition"]) \
         .select("kafka_partition", F.col("next_offset").alias("start_offset"))
     records = topic_records(spark, base, TOPIC, ["record_id", "kafka_partition", "kafka_offset", "value"])

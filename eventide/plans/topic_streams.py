@@ -17,7 +17,7 @@ from eventide.config import fresh_dir, ship_package
 from eventide.functions import text
 from eventide.operators import offsets
 from eventide.operators.lateness import Profile
-from eventide.sources.tables import TOPIC, read_table
+from eventide.sources.tables import TOPIC, epoch_ms, read_table
 from eventide.streaming import jobs
 from eventide.streaming.replay import file_stream, stage_in_order
 from eventide.streaming.windows import read_outputs
@@ -33,8 +33,8 @@ def _topic(spark: SparkSession, base: str) -> DataFrame:
 
 def _stop_time(topic: DataFrame) -> int:
     """Default stop: halfway through the arrival clock."""
-    row = topic.agg(F.min(F.unix_millis(F.col("record_ts").cast("timestamp"))).alias("lo"),
-                    F.max(F.unix_millis(F.col("record_ts").cast("timestamp"))).alias("hi")).first()
+    arrival = epoch_ms(topic, "record_ts")
+    row = topic.agg(F.min(arrival).alias("lo"), F.max(arrival).alias("hi")).first()
     return (row["lo"] + row["hi"]) // 2
 
 
@@ -49,7 +49,7 @@ def run_with_restart(spark: SparkSession, base: str, start, stop_ms: int | None
     ship_package(spark)
     work = fresh_dir(spark, "restart" if restart else "job")
     topic = _topic(spark, base)
-    arrival = F.unix_millis(F.col("record_ts").cast("timestamp"))
+    arrival = epoch_ms(topic, "record_ts")
     if restart:
         cut = stop_ms if stop_ms is not None else _stop_time(topic)
         runs = [topic.filter(arrival <= F.lit(cut)), topic.filter(arrival > F.lit(cut))]

@@ -40,6 +40,7 @@ def topic_records(spark: SparkSession, base: str, topic: str = TOPIC,
     return df.select(*cols).distinct()
 
 
-def epoch_ms(ts_col: str):
-    """Epoch milliseconds of a timestamp column."""
-    return F.unix_millis(F.col(ts_col).cast("timestamp"))
+def epoch_ms(df: DataFrame, ts_col: str):
+    """Epoch milliseconds of a timestamp column of ``df`` (independent of the session time zone)."""
+    from eventide.functions.timewin import epoch_millis
+    return epoch_millis(ts_col, df.schema[ts_col].dataType)

@@ -28,7 +28,8 @@ def parse_records(records: DataFrame, value: str = "value") -> DataFrame:
 
 def topic_transactions(spark: SparkSession, base: str, topic: str = TOPIC) -> DataFrame:
     """Every record of the topic once, parsed: coordinates, order, arrival, fields, ok, value."""
-    records = topic_records(spark, base, topic).withColumn("arrival_ms", epoch_ms("record_ts"))
+    records = topic_records(spark, base, topic)
+    records = records.withColumn("arrival_ms", epoch_ms(records, "record_ts"))
     return parse_records(records)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions import text
+from eventide.functions.timewin import epoch_millis
 from eventide.operators.lateness import Profile
 from eventide.sources.topic import TYPED, parse_records
 from eventide.streaming.replay import run_to_end
@@ -28,10 +29,11 @@ COORDS = ["kafka_partition", "kafka_offset"]
 
 def parsed_records(records: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
     """Topic records once per (partition, offset), parsed, with ``arrival_ms``."""
-    r = (records.withColumn("record_ts", F.col("record_ts").cast("timestamp"))
-         .withWatermark("record_ts", dedupe_delay)
+    r = (records.withColumn("arrival_ms", epoch_millis("record_ts", records.schema["record_ts"].dataType))
+         .withColumn("_arrival_ts", F.timestamp_millis("arrival_ms"))
+         .withWatermark("_arrival_ts", dedupe_delay)
          .dropDuplicatesWithinWatermark(COORDS)
-         .withColumn("arrival_ms", F.unix_millis(F.col("record_ts"))))
+         .drop("_arrival_ts"))
     return parse_records(r)
 
 
