@@ -120,3 +120,19 @@ def ship_package(spark: SparkSession) -> None:
                                       os.path.dirname(package_dir), "eventide")
         spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Make new streaming queries of this session keep state in RocksDB.
+
+    Stateful processors (``transformWithStateInPandas``) need a state store
+    with several column families, which only the RocksDB store offers; it
+    also spills to local disk instead of holding all keys in memory. A query
+    restarted from an existing checkpoint keeps the store recorded there.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(key, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(key, ROCKSDB_PROVIDER)

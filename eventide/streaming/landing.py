@@ -19,6 +19,9 @@ from eventide.sources.topic import TYPED
 
 COORDS = ["kafka_partition", "kafka_offset"]
 HOUR = "arrival_hour"
+TYPED_SCHEMA = ("kafka_partition int, kafka_offset long, arrival_ms long, txn_id string, user_id string, "
+                "category string, amount double, event_time_ms long, arrival_hour string")
+QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset long, arrival_ms long, raw_value string, arrival_hour string"
 
 
 def _exists(spark, path: str) -> bool:
@@ -35,9 +38,12 @@ class Landing:
 
     def _landed(self, spark, hours: list[str]) -> DataFrame | None:
         parts = []
+        # Explicit schema: a table written from a batch without such rows has no files yet.
+        schema = f"kafka_partition int, kafka_offset long, {HOUR} string"
         for path in (self.typed_path, self.quarantine_path):
             if _exists(spark, path):
-                parts.append(spark.read.parquet(path).filter(F.col(HOUR).isin(hours)).select(*COORDS))
+                parts.append(spark.read.schema(schema).parquet(path).filter(F.col(HOUR).isin(hours))
+                             .select(*COORDS))
         if not parts:
             return None
         out = parts[0]
@@ -64,9 +70,9 @@ class Landing:
 
 def read_landed(spark, typed_path: str, quarantine_path: str) -> DataFrame:
     """Both tables as one: typed rows with status 'ok', quarantined ones 'invalid'."""
-    typed = spark.read.parquet(typed_path).select(
+    typed = spark.read.schema(TYPED_SCHEMA).parquet(typed_path).select(
         *COORDS, "arrival_ms", *TYPED, F.lit("ok").alias("status"), F.lit(None).cast("string").alias("raw_value"))
-    bad = spark.read.parquet(quarantine_path).select(
+    bad = spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path).select(
         *COORDS, "arrival_ms", *[F.lit(None).cast(typed.schema[c].dataType).alias(c) for c in TYPED],
         F.lit("invalid").alias("status"), "raw_value")
     return typed.unionByName(bad)

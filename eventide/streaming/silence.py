@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from eventide.config import use_rocksdb_state
+
 # The processor travels to Python workers by value, so they need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -67,6 +69,7 @@ class SilenceTimer(StatefulProcessor):
 
 def silence_alerts(stream: DataFrame, timeout_ms: int, key: str = "user_id") -> DataFrame:
     """Alerts for keys silent for ``timeout_ms`` of processing time."""
+    use_rocksdb_state(stream.sparkSession)
     rows = stream.select(key, "seq", "arrival_ms")
     return rows.groupBy(key).transformWithStateInPandas(
         statefulProcessor=SilenceTimer(timeout_ms), outputStructType=OUTPUT,
