@@ -7,12 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.embedding_duplicates import near_duplicate_vectors
 from eventide.llm.fingerprint import fingerprint, likeness
+from eventide.llm.jaccard_join import jaccard_groups
 from eventide.llm.language import predict_language, train_language_model
 from eventide.llm.mixing import mix_sources
 from eventide.llm.neighbours import with_next
 from eventide.llm.packing import pack_documents
 from eventide.llm.quality import quality_score, train_quality_model
+from eventide.llm.surrogates import replace_personal_data
 from eventide.llm.url_filter import UrlRule, judge_urls, labelled_urls, train_url_model
 
 URL_RULES = [
@@ -33,6 +36,21 @@ def held_out(key: str = "doc_id") -> Column:
     return F.crc32(F.col(key).cast("string")) % 4 == 2
 
 
+def near_duplicate_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """How many vectors of its label lie within a cosine of 0.93 of each, and their groups."""
+    return near_duplicate_vectors(_table(spark, base, "embeddings"))
+
+
+def surrogate_documents(spark: SparkSession, base: str) -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    return replace_personal_data(_table(spark, base, "documents"), os.environ.get("SURROGATE_KEY", "surrogates"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their four-word shingles."""
+    return jaccard_groups(_table(spark, base, "documents"))
+
+
 def document_languages(spark: SparkSession, base: str) -> DataFrame:
     """The predicted language of every document, with its confidence."""
     documents = _table(spark, base, "documents")

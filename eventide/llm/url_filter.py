@@ -131,12 +131,12 @@ def url_path(url: Column) -> Column:
 
 def _ngrams(host: Column, path: Column) -> Column:
     """Character n-grams of host and path with their ends marked, each named after its part."""
-    def grams(text: Column, part: str) -> list[Column]:
+    def grams(text: Column, part: str, size: int) -> Column:
         padded = F.concat(F.lit("^"), text, F.lit("$"))
-        return [F.transform(F.sequence(F.lit(1), F.greatest(F.length(padded) - n + 1, F.lit(1))),
-                            lambda i, n=n: F.concat(F.lit(part), F.substring(padded, i, F.lit(n)))) for n in SIZES]
+        starts = F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.concat(F.lit(part), F.substring(padded, i, F.lit(size))))
 
-    return F.flatten(F.array(*grams(host, "host "), *grams(path, "path ")))
+    return F.flatten(F.array(*(grams(text, part, n) for n in SIZES for text, part in ((host, "host "), (path, "path ")))))
 
 
 def train_url_model(labelled: DataFrame, url: str = "url", label: str = "label") -> PipelineModel:
