@@ -2,9 +2,10 @@
 
 Texts with equal shingle sets are handled once. In every set the shingles are put
 in order, rare ones first; two sets that overlap enough must share one of the first
-few. Sets connected by such shared first shingles form a cluster, and only within
-clusters are links searched, by T-occurrence search: merge the short inverted lists
-of a text's shingles, probe the long ones only for the candidates found (DivideSkip).
+few. Pairs that short inverted lists of first shingles name too seldom are ruled out;
+the others, and all texts on a long list, form clusters. Within clusters links are
+found by T-occurrence search: merge the short inverted lists of a text's shingles,
+probe the long ones only for the candidates found (DivideSkip).
 Since the result is the groups that links connect, texts already connected are not
 compared again, and no table of all pairs arises.
 """
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.config import stage
@@ -25,17 +26,21 @@ from eventide.llm.shingles import shingle_sets
 
 # So many of the most repeated shingles are known to all tasks. Any order of the
 # shingles gives the same links; this one keeps common passages out of the search.
-COMMON_SHINGLES = 100_000
-# Texts of a cluster compared in one task; larger clusters are compared block by block.
-BLOCK_ROWS = 4000
+COMMON_SHINGLES = 500_000
+# Shingles of a cluster's texts held in one task; larger clusters are compared block by block.
+BLOCK_SHINGLES = 1_000_000
+# Inverted lists up to this length are paired outright, at most four pairs for each entry.
+SHORT_LIST = 8
+# Texts up to this many are fetched for the search by broadcast of their ids (8 bytes each).
+BROADCAST_IDS = 1_000_000
 # Weight of list lengths in the choice of how many long lists to probe.
 DIVIDE_WEIGHT = 0.01
 
 
 def _repeated(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Shingles that several texts of a batch hold, and how many."""
+    """Shingles that several different sets of a batch hold, and how many."""
     for batch in batches:
-        sets = list(shingle_sets(batch.column(0), width))
+        sets = list({s.tobytes(): s for s in shingle_sets(batch.column(0), width)}.values())
         found, counts = np.unique(np.concatenate(sets or [np.zeros(0, np.uint64)]), return_counts=True)
         yield pa.RecordBatch.from_arrays(
             [pa.array(found[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], ["shingle", "texts"])
@@ -101,7 +106,7 @@ def linked_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> Iter
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     tokens = np.concatenate([sets[i] for i in order])
-    owners = np.repeat(np.arange(len(sets)), [len(sets[i]) for i in order])
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), [len(sets[i]) for i in order])
     by_token = np.argsort(tokens, kind="stable")
     tokens, owners = tokens[by_token], owners[by_token]
     starts = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
@@ -139,10 +144,32 @@ def linked_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> Iter
                     yield order[query], order[other]
 
 
+def _candidate_links(classes: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all sets which may be similar, judged by their first shingles."""
+    everywhere = Window.partitionBy("shingle")
+    entries = classes.select("id", "n_shingles", F.explode("firsts").alias("shingle"))
+    shared = stage(entries.withColumns({"length": F.count("*").over(everywhere), "hub": F.min("id").over(everywhere)})
+                   .where("length > 1"), "shared-shingles")
+    short, long = shared.where(F.col("length") <= SHORT_LIST), shared.where(F.col("length") > SHORT_LIST)
+    on_long = long.groupBy("id").agg(F.count("*").alias("long"))
+    left, right = (short.select("shingle", F.col("id").alias(i), F.col("n_shingles").alias(f"{i}_size")) for i in "ab")
+    pairs = left.join(right, "shingle").where("a < b").groupBy("a", "b", "a_size", "b_size").agg(F.count("*").alias("both"))
+    for i in "ab":
+        pairs = (pairs.join(on_long.select(F.col("id").alias(i), F.col("long").alias(f"{i}_long")), i, "left")
+                 .fillna(0, [f"{i}_long"]))
+    smaller, larger = F.least("a_size", "b_size"), F.greatest("a_size", "b_size")
+    needed = F.ceil(percent * (smaller + larger) / (100 + percent))
+    # beyond the first shingles, the larger set has at most this many in common with any other
+    beyond = F.ceil(percent * larger / 100) - 1
+    possible = ((100 * smaller >= percent * larger)
+                & (F.col("both") + F.least("a_long", "b_long") + beyond >= needed))
+    return pairs.where(possible).select("a", "b").union(long.where("id != hub").select("id", "hub"))
+
+
 def _cluster_links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
     """Search every cluster's texts for links, in blocks where a cluster is large."""
-    sizes = clusters.groupBy("component_id").count()
-    blocks = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
+    sizes = clusters.groupBy("component_id").agg(F.sum("n_shingles").alias("total"))
+    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
     dealt = (clusters.join(sizes, "component_id").withColumn("blocks", blocks)
              .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -153,8 +180,10 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, width: int, percent: i
             found = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
-    members = texts.join(clusters.select("id"), "id", "left_semi").select("id", "text").dropDuplicates(["id"])
-    rows = members.mapInArrow(sets, "id bigint, shingles array<bigint>").join(dealt, "id")
+    wanted = clusters.select("id")
+    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
+    members = texts.join(wanted, "id", "left_semi")
+    rows = members.mapInArrow(sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"]).join(dealt, "id")
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["id"].to_numpy()
@@ -177,18 +206,17 @@ def jaccard_groups(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     common = _common_shingles(texts.select("text"), width)
     kind = "id bigint, n_shingles bigint, content binary, firsts array<bigint>"
-    summaries = stage(texts.mapInArrow(lambda b: _summaries(b, width, percent, common), kind), "shingle-summaries")
+    described = texts.mapInArrow(lambda b: _summaries(b, width, percent, common), kind)
+    filled = described.where("n_shingles > 0 and id is not null")
 
     # one text for each distinct set
-    filled = summaries.where("n_shingles > 0 and id is not null")
-    classes = stage(filled.groupBy("content").agg(F.min(F.struct("id", "firsts")).alias("least"))
+    classes = stage(filled.groupBy("content").agg(F.min(F.struct("id", "n_shingles", "firsts")).alias("least"))
                     .select("content", "least.*"), "shingle-classes")
-    postings = classes.select("id", F.explode("firsts").alias("shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
-    reached = postings.join(shared, "shingle").where("id != hub").select("id", "hub")
-    clusters = stage(connected_components(reached, "id", "hub"), "shingle-clusters")
+    clusters = stage(connected_components(_candidate_links(classes, percent), "a", "b").join(classes.select("id", "n_shingles"), "id"), "shingle-clusters")
+    # described again rather than kept: the first shingles of all documents take much room
+    summaries = stage(described.drop("firsts"), "shingle-summaries")
     links = _cluster_links(texts.join(classes.select("id"), "id", "left_semi"), clusters, width, percent)
-    same_set = filled.select("id", "content").join(classes.select("content", F.col("id").alias("first")), "content")
+    same_set = summaries.where("n_shingles > 0 and id is not null").select("id", "content").join(classes.select("content", F.col("id").alias("first")), "content")
     # equal sets of different rows link their keys through the first of them
     links = stage(links.union(same_set.where("id != first").select("id", "first")), "shingle-links")
     groups = connected_components(links, "a", "b")

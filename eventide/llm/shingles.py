@@ -93,6 +93,6 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
                 yield np.unique(runs[a : b - width + 1])
             elif b > a:
                 short = (words[a:b] * factors[: b - a]).sum(keepdims=True)
-                yield mix(short + factors[width] * np.uint64(b - a))
+                yield mix(short + factors[width : width + 1] * np.uint64(b - a))
             else:
                 yield np.zeros(0, np.uint64)
