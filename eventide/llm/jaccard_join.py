@@ -131,9 +131,11 @@ def linked_sets(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> Iter
         if two_sided:
             found = found[sides[found] != sides[query]]
         found = found[np.argsort(-merged[found], kind="stable")]
+        at_once = 8
         while len(found := found[groups.of[found] != groups.of[query]]):
             # few candidates at first: one link often settles all the others
-            tried, found = found[:8], found[8:]
+            tried, found = found[:at_once], found[at_once:]
+            at_once *= 64
             shared = merged[tried]
             for i in long:
                 owner = owners[starts[i] : ends[i]]
