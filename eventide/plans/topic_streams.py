@@ -17,7 +17,7 @@ from eventide.config import fresh_dir, ship_package
 from eventide.functions import text
 from eventide.operators import offsets
 from eventide.operators.lateness import Profile
-from eventide.sources.tables import TOPIC, epoch_ms, read_table
+from eventide.sources.tables import TOPIC, epoch_ms, read_table, topic_records
 from eventide.streaming import jobs
 from eventide.streaming.replay import file_stream, stage_in_order
 from eventide.streaming.windows import read_outputs
@@ -27,8 +27,8 @@ BATCHES_PER_RUN = 2
 
 
 def _topic(spark: SparkSession, base: str) -> DataFrame:
-    t = read_table(spark, base, "txn_topic").filter(F.col("topic") == F.lit(TOPIC))
-    return t.select("record_id", "kafka_partition", "kafka_offset", "msg_key", "value", "record_ts")
+    # free of copies before it is staged for a stream
+    return topic_records(spark, base)
 
 
 def _stop_time(topic: DataFrame) -> int:

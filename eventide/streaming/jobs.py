@@ -1,8 +1,7 @@
 """The transaction jobs as restartable streaming queries over the topic.
 
 Each job reads topic records (a Kafka topic on a cluster, staged topic files
-here), drops identical re-deliveries of one (partition, offset), parses the
-messages, keeps invalid ones in a quarantine sink, and writes its results.
+here), parses the messages, keeps invalid ones in a quarantine sink, and writes its results.
 All sinks of a micro-batch are written under a folder named for the batch
 id, overwriting on a retry, so every sink holds each row exactly once; the
 checkpoint holds the source position and the job's state, so a stopped job
@@ -27,14 +26,14 @@ from eventide.streaming.windows import WindowEngine
 COORDS = ["kafka_partition", "kafka_offset"]
 
 
-def parsed_records(records: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Topic records once per (partition, offset), parsed, with ``arrival_ms``."""
-    r = (records.withColumn("arrival_ms", epoch_millis("record_ts", records.schema["record_ts"].dataType))
-         .withColumn("_arrival_ts", F.timestamp_millis("arrival_ms"))
-         .withWatermark("_arrival_ts", dedupe_delay)
-         .dropDuplicatesWithinWatermark(COORDS)
-         .drop("_arrival_ts"))
-    return parse_records(r)
+def parsed_records(records: DataFrame) -> DataFrame:
+    """Topic records, parsed, with ``arrival_ms``; records may be late by any time.
+
+    A topic delivers each (partition, offset) once. Stored copies of a topic that
+    may hold a record twice are freed of copies before they are streamed.
+    """
+    arrival = epoch_millis("record_ts", records.schema["record_ts"].dataType)
+    return parse_records(records.withColumn("arrival_ms", arrival))
 
 
 class FanOut:

@@ -55,17 +55,17 @@ def kafka_source(spark: SparkSession, servers: str, topic: str = "transactions",
                       F.col("timestamp").alias("record_ts"))
 
 
-def run_until_idle(query: StreamingQuery, idle_s: float, timeout_s: int = 600) -> None:
+def run_until_idle(query: StreamingQuery, idle_s: float) -> None:
     """Run a live query until no input has arrived for ``idle_s`` seconds, then stop it.
 
     Used where processing-time timers must fire after the input ends, which
     an ``availableNow`` trigger would not wait for.
     """
     import time
-    start = last_input = time.time()
+    last_input = time.time()
     seen = None
     try:
-        while time.time() - start < timeout_s:
+        while True:
             if query.exception() is not None:
                 raise RuntimeError(str(query.exception()))
             progress = query.lastProgress
@@ -76,16 +76,14 @@ def run_until_idle(query: StreamingQuery, idle_s: float, timeout_s: int = 600) -
             if time.time() - last_input >= idle_s and not query.status.get("isDataAvailable", False):
                 return
             time.sleep(0.25)
-        raise TimeoutError(f"streaming query {query.name} did not go idle in {timeout_s}s")
     finally:
         query.stop()
 
 
-def run_to_end(query: StreamingQuery, timeout_s: int = 600) -> None:
+def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish all input, then stop it."""
     try:
-        if not query.awaitTermination(timeout_s):
-            raise TimeoutError(f"streaming query {query.name} did not finish in {timeout_s}s")
+        query.awaitTermination()
     finally:
         query.stop()
     if query.exception() is not None:
