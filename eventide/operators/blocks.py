@@ -7,13 +7,18 @@ key the whole table, into one task; a hot account with a third of all rows
 would then stall the job.
 
 Instead the order column is cut into contiguous *blocks* of about
-``rows_per_block`` rows. Each block is scanned by its own task. What a block
+``rows_per_block`` rows, at quantiles, so that outliers do not make them uneven. Each block is scanned by its own task. What a block
 needs from the blocks before or after it (a running count and sum, a
 running maximum, the neighbouring row) is first aggregated per (key, block),
 carried across blocks on that small table, and injected back as one
 synthetic row at the start or end of the block. A single window per
 (key, block) then continues from the carried value, so sums continue
 sequentially from the carry instead of being added afterwards.
+
+Sums of doubles depend on the order of the additions, so a carry taken from
+partial sums can be off in its last bits. Such carries are corrected until each
+equals the sum that the block before it ends with; the result is then the same
+as that of one pass over all rows, however many blocks there are.
 """
 
 from __future__ import annotations
@@ -21,58 +26,64 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.config import stage
+
 BLOCK = "_block"
 SYNTH = "_synthetic"
 DEFAULT_ROWS_PER_BLOCK = 2_000_000
-MAX_BLOCKS = 50_000
 
 
 @dataclass(frozen=True)
 class BlockLayout:
-    """How an order column is cut into blocks (plus any extra statistics asked for)."""
+    """How an order column is cut into blocks (plus any extra statistics asked for).
+
+    Every block but the first starts at one of ``edges``.
+    """
 
     low: int
-    high: int
-    span: int
-    blocks: int
+    edges: tuple = ()
     extras: tuple = ()
 
+    @property
+    def blocks(self) -> int:
+        return len(self.edges) + 1
+
     def extra(self, name: str):
         return dict(self.extras).get(name)
 
-    def block_of(self, order: Column) -> Column:
-        if self.blocks <= 1:
-            return F.lit(0).cast("long")
-        return F.floor((order - F.lit(self.low)) / F.lit(self.span)).cast("long")
-
 
 def plan_blocks(df: DataFrame, order: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                 extra: dict[str, Column] | None = None) -> BlockLayout:
-    """Choose blocks from the order column's range and the row count.
+    """Choose blocks of about ``rows_per_block`` rows from the order column's quantiles.
 
-    One small aggregate (min, max, count, and any ``extra`` aggregates the
-    caller needs anyway, such as the largest event time); only those numbers
-    reach the driver. The number of blocks is capped, so anything derived
-    per block stays small.
+    One small aggregate (min, count, and any ``extra`` aggregates the caller
+    needs anyway, such as the largest event time), and a second one for the
+    quantiles if there is more than one block; only those numbers reach the
+    driver. Rows that share an order value stay in one block.
     """
     extra = extra or {}
-    row = df.agg(F.min(order).alias("lo"), F.max(order).alias("hi"),
-                 F.count(F.lit(1)).alias("n"), *[c.alias(f"_x_{k}") for k, c in extra.items()]).first()
-    lo, hi, n = row["lo"], row["hi"], row["n"]
+    row = df.agg(F.min(order).alias("lo"), F.count(F.lit(1)).alias("n"),
+                 *[c.alias(f"_x_{k}") for k, c in extra.items()]).first()
     extras = tuple((k, row[f"_x_{k}"]) for k in extra)
-    if lo is None or n == 0:
-        return BlockLayout(0, 0, 1, 1, extras)
-    blocks = max(1, min(MAX_BLOCKS, math.ceil(n / max(1, rows_per_block))))
-    span = max(1, math.ceil((hi - lo + 1) / blocks))
-    blocks = max(1, math.ceil((hi - lo + 1) / span))
-    return BlockLayout(int(lo), int(hi), int(span), int(blocks), extras)
+    blocks = math.ceil(row["n"] / max(1, rows_per_block))
+    if row["lo"] is None or blocks <= 1:
+        return BlockLayout(int(row["lo"] or 0), (), extras)
+    shares = [i / blocks for i in range(1, blocks)]
+    cuts = df.agg(F.percentile_approx(order, shares, max(10_000, 20 * blocks))).first()[0]
+    return BlockLayout(int(row["lo"]), tuple(sorted({int(c) for c in cuts if c > row["lo"]})), extras)
 
 
-def with_blocks(df: DataFrame, order: str, layout: BlockLayout) -> DataFrame:
-    return df.withColumn(BLOCK, layout.block_of(F.col(order)))
+def with_blocks(df: DataFrame, order: str, layout: BlockLayout, name: str = BLOCK) -> DataFrame:
+    """Add the number of the block that each row's ``order`` value lies in."""
+    if not layout.edges:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    splits = [-math.inf, *sorted({float(e) for e in layout.edges}), math.inf]
+    cut = Bucketizer(splits=splits, inputCol=order, outputCol=name, handleInvalid="keep")
+    return cut.transform(df).withColumn(name, F.col(name).cast("long"))
 
 
 @dataclass(frozen=True)
@@ -90,6 +101,43 @@ class Scan:
     inclusive: bool = True
 
 
+def _settled_carries(data: DataFrame, carried: DataFrame, keys: list[str], in_block: list[Column],
+                     values: list[str]) -> DataFrame:
+    """Correct the carried sums of doubles until each equals the sum the block before ends with.
+
+    Every round scans all blocks at once from their present carries, and moves each
+    carry by the errors found before it. A round settles at least one more block of a
+    key; mostly all settle after two or three, since a sum that starts a few last
+    bits off nearly always ends as many off.
+    """
+    parts = [*keys, BLOCK]
+    rows = stage(data.select(*parts, SYNTH, *values, F.struct(*in_block).alias("_at")), "scan-values")
+    scan = Window.partitionBy(*parts).orderBy(F.col(SYNTH).desc(), "_at")
+    by_key = Window.partitionBy(*keys).orderBy(BLOCK)
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    while True:
+        sums = rows.unionByName(carried.select(*parts, SYNTH, *values), allowMissingColumns=True).withColumns(
+            {f"_to{v}": F.sum(v).over(scan.rowsBetween(Window.unboundedPreceding, 0)) for v in values}
+            | {"_n": F.row_number().over(scan)})
+        ends = sums.groupBy(*parts).agg(
+            *[F.max_by(f"_to{v}", "_n").alias(f"_to{v}") for v in values],
+            *[F.max(F.when(F.col(SYNTH), F.col(v))).alias(f"_from{v}") for v in values])
+        ends = ends.withColumns({f"_to{v}": F.lag(f"_to{v}").over(by_key) for v in values}
+                                | {"_first": F.row_number().over(by_key) == 1}).where("not _first")
+        ends = stage(ends.withColumns({
+            f"_off{v}": F.when(F.col(f"_to{v}").eqNullSafe(F.col(f"_from{v}")), 0.0)
+            .otherwise(F.col(f"_to{v}") - F.col(f"_from{v}")) for v in values}), "scan-carries")
+        wrong = " or ".join(f"`_off{v}` != 0" for v in values)
+        if ends.where(wrong).isEmpty():
+            return carried
+        moved = ends.select(*parts, *[
+            (F.col(f"_to{v}") + F.coalesce(F.sum(f"_off{v}").over(earlier), F.lit(0.0))).alias(v) for v in values])
+        others = [c for c in carried.columns if c not in (*parts, *values)]
+        renamed = moved.select(*[F.col(p).alias(f"_m{p}") for p in parts], *values)
+        same = [F.col(p).eqNullSafe(F.col(f"_m{p}")) for p in parts]
+        carried = stage(carried.drop(*values).join(renamed, same).select(*parts, *values, *others), "scan-carries")
+
+
 def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
                layout: BlockLayout | None = None,
                rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
@@ -105,6 +153,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     data = data.withColumns(value_cols).withColumn(SYNTH, F.lit(False))
 
     parts = [F.col(k) for k in keys] + [F.col(BLOCK)]
+    # values last, so that rows which tie are always added in the same order
+    sort_cols = [F.col(c) for c in [order, *(tiebreak or []), *value_cols]]
     result_cols = {}
     if layout.blocks > 1:
         block_aggs = []
@@ -124,9 +174,12 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
         carried = (carried.filter(F.col("_earlier") > 0).drop("_earlier")
                    .withColumn(SYNTH, F.lit(True))
                    .withColumn(order, F.lit(layout.low - 1).cast(df.schema[order].dataType)))
+        doubles = [f"_v{i}" for i, s in enumerate(scans)
+                   if s.kind == "sum" and data.schema[f"_v{i}"].dataType.typeName() == "double"]
+        if doubles:
+            carried = _settled_carries(data, carried, keys, sort_cols, doubles)
         data = data.unionByName(carried, allowMissingColumns=True)
 
-    sort_cols = [F.col(order)] + [F.col(c) for c in (tiebreak or [])]
     by_block = Window.partitionBy(*parts).orderBy(F.col(SYNTH).desc(), *sort_cols)
     for i, s in enumerate(scans):
         if s.inclusive:

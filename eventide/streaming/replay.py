@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.operators.blocks import plan_blocks
+from eventide.operators.blocks import plan_blocks, with_blocks
 
 
 def stage_in_order(df: DataFrame, order: str, path: str, batches: int) -> int:
@@ -23,7 +23,7 @@ def stage_in_order(df: DataFrame, order: str, path: str, batches: int) -> int:
     """
     n = df.count()
     layout = plan_blocks(df, order, max(1, -(-n // max(1, batches))))
-    with_block = df.withColumn("_range", layout.block_of(F.col(order)))
+    with_block = with_blocks(df, order, layout, "_range")
     written = 0
     for b in range(layout.blocks):
         part = with_block.filter(F.col("_range") == b).drop("_range")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.money import cents
 from eventide.operators import running
-from eventide.operators.blocks import Scan, keyed_scan
+from eventide.operators.blocks import Scan, keyed_scan, plan_blocks, with_blocks
 from eventide.operators.totals import group_totals
 from tests.fixtures import GOLDEN_RUNNING, TXN_SCHEMA, golden_df
 
@@ -66,11 +66,14 @@ def test_keyed_scan_is_the_same_over_many_blocks(spark):
     rows += rows[10:15]
     df = spark.createDataFrame(rows, TXN_SCHEMA)
     scans = [Scan("n", F.lit(1).cast("long")), Scan("s", F.col("amount"))]
-    one = keyed_scan(df, ["user_id"], "seq", scans).select("seq", "n", cents("s").alias("t"))
-    many = keyed_scan(df, ["user_id"], "seq", scans, rows_per_block=50).select("seq", "n", cents("s").alias("t"))
+    one = keyed_scan(df, ["user_id"], "seq", scans).select("seq", "n", "s")
+    many = keyed_scan(df, ["user_id"], "seq", scans, rows_per_block=50).select("seq", "n", "s")
     assert one.count() == len(rows)
-    a = sorted(tuple(r) for r in one.collect())
-    b = sorted(tuple(r) for r in many.collect())
-    assert [x[:2] for x in a] == [x[:2] for x in b]
-    close = sum(1 for x, y in zip(a, b) if abs(x[2] - y[2]) <= 0.011)
-    assert close == len(a)
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect()))
+
+
+def test_blocks_are_even_despite_an_outlier(spark):
+    df = spark.range(1000).union(spark.createDataFrame([(10**15,)], "id long"))
+    layout = plan_blocks(df, "id", 100)
+    sizes = [r["count"] for r in with_blocks(df, "id", layout).groupBy("_block").count().collect()]
+    assert len(sizes) == layout.blocks == 11 and max(sizes) <= 110
