@@ -50,6 +50,16 @@ def _kind(v: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def _number_text(raw: Column, field: str, v: Column) -> Column:
+    """A number as the message spells it (``1.50``, ``1e3``), which the parsed value no longer shows.
+
+    Of the numbers written after the field's name, the last with the parsed value counts.
+    """
+    spelled = F.regexp_extract_all(raw, F.lit(f'"{field}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    same = F.filter(spelled, lambda n: n.try_cast("double") == F.try_variant_get(v, "$", "double"))
+    return F.coalesce(F.try_element_at(same, F.lit(-1)), v.cast("string"))
+
+
 def json_fields(value: Column | str) -> Column:
     """The message's five fields as VARIANT values (plus the malformed-text marker)."""
     raw = F.col(value) if isinstance(value, str) else value
@@ -67,7 +77,7 @@ def parse_transaction(value: Column | str) -> Column:
 def typed_transaction(j: Column, value: Column | str) -> Column:
     """The typed struct from ``json_fields`` output and the raw message."""
     raw = F.col(value) if isinstance(value, str) else value
-    starts_object = F.ltrim(raw).startswith("{")
+    starts_object = F.ltrim(raw, F.lit(" \t\r\n")).startswith("{")
     parsed_ok = raw.isNotNull() & starts_object & j.isNotNull() & j["_corrupt"].isNull()
 
     fields = {}
@@ -75,7 +85,8 @@ def typed_transaction(j: Column, value: Column | str) -> Column:
     for wire, name in TEXT_FIELDS:
         v = j[wire]
         k = _kind(v)
-        fields[name] = F.when(k == "null", F.lit(None).cast("string")).otherwise(v.cast("string"))
+        fields[name] = (F.when(k == "null", F.lit(None).cast("string"))
+                        .when(k == "number", _number_text(raw, wire, v)).otherwise(v.cast("string")))
         field_ok = field_ok & (k != "nested")
 
     v = j["amount"]

@@ -46,7 +46,8 @@ def topic_ingest_failfast(spark: SparkSession, base: str) -> DataFrame:
     otherwise), so no projection or count can skip it.
     """
     t = topic_transactions(spark, base)
-    message = F.concat(F.lit("Failed to parse Transaction from: "), F.coalesce(F.col("value"), F.lit("null")))
+    message = F.concat(F.lit("Unreadable message in partition "), "kafka_partition", F.lit(", offset "), "kafka_offset",
+                       F.lit(": "), F.coalesce("value", F.lit("null")))
     checked = t.filter(F.when(F.col("ok"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
     return checked.select(*COORDS, *TYPED)
 

@@ -1,4 +1,4 @@
-"""Synthetic transactions like the ones the demo producer sends.
+"""Synthetic transactions for trying out the jobs.
 
 Every field is a hash of (seed, field, row id), so the table is the same
 however Spark partitions the work, and any row can be recomputed on its own.
@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The user ids and spending categories the demo producer picks from.
-USERS = ["alice", "bob", "carol", "dave", "erin"]
-CATEGORIES = ["grocery", "travel", "electronics", "dining", "fuel"]
-
 
 def _draw(seed: int, field: str) -> Column:
     """A uniform 60-bit integer from md5(seed:field:id)."""
@@ -27,7 +23,8 @@ def _pick(values: list[str], draw: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (F.pmod(draw, F.lit(len(values))) + 1).cast("int"))
 
 
-def generate_transactions(spark: SparkSession, rows: int, seed: int = 0, start_ms: int = 1_700_000_000_000,
+def generate_transactions(spark: SparkSession, rows: int, users: list[str], categories: list[str],
+                          seed: int = 0, start_ms: int = 1_700_000_000_000,
                           interval_ms: int = 500, late_share: float = 0.1, late_ms: int = 20_000,
                           partitions: int | None = None) -> DataFrame:
     """``rows`` transactions with the table columns (seq, txn_id, ..., arrival_ms)."""
@@ -40,8 +37,8 @@ def generate_transactions(spark: SparkSession, rows: int, seed: int = 0, start_m
     return base.select(
         F.col("id").alias("seq"),
         txn_id.alias("txn_id"),
-        _pick(USERS, _draw(seed, "user")).alias("user_id"),
-        _pick(CATEGORIES, _draw(seed, "category")).alias("category"),
+        _pick(users, _draw(seed, "user")).alias("user_id"),
+        _pick(categories, _draw(seed, "category")).alias("category"),
         (F.pmod(_draw(seed, "amount"), F.lit(50_001)) / F.lit(100.0)).alias("amount"),
         (arrival - F.when(late, F.lit(late_ms)).otherwise(F.lit(0))).cast("long").alias("event_time_ms"),
         arrival.cast("long").alias("arrival_ms"))

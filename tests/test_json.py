@@ -11,6 +11,10 @@ CASES = [
     ('{"userId":"a","x":1}', (True, "a", 0.0, 0)),
     ('{"USERID":"a"}', (True, None, 0.0, 0)),
     ('{"userId":42}', (True, "42", 0.0, 0)),
+    ('{"userId":1.50}', (True, "1.50", 0.0, 0)),
+    ('{"x":{"userId":7.0},"userId": 1e3}', (True, "1e3", 0.0, 0)),
+    ('{"userId":2.0,"userId":-0.0}', (True, "-0.0", 0.0, 0)),
+    ('\n\t{"userId":"a"}', (True, "a", 0.0, 0)),
     ('{"userId":"a","userId":"b"}', (True, "b", 0.0, 0)),
     ('{"userId":"a"} junk', (True, "a", 0.0, 0)),
     ('{"amount":"12.5","eventTime":"7"}', (True, None, 12.5, 7)),
@@ -65,7 +69,7 @@ def test_failfast_stops_at_an_invalid_record(spark, tmp_path):
                                      "msg_key string, value string") \
         .withColumn("record_ts", F.current_timestamp())
     df.write.parquet(str(tmp_path / "txn_topic.parquet"))
-    with pytest.raises(Exception, match="Failed to parse Transaction"):
+    with pytest.raises(Exception, match="partition 0, offset 11"):
         topic.topic_ingest_failfast(spark, str(tmp_path)).count()
     ok = spark.read.parquet(str(tmp_path / "txn_topic.parquet")).filter("record_id = 1")
     ok.write.parquet(str(tmp_path / "good" / "txn_topic.parquet"))

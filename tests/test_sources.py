@@ -4,24 +4,27 @@ import json
 
 from pyspark.sql import functions as F
 
-from eventide.sources.generate import CATEGORIES, USERS, generate_transactions
+from eventide.sources.generate import generate_transactions
 from eventide.sources.messages import keyed_messages, publish
 from eventide.streaming.jobs import FanOut
 
+# made up for the tests
+USERS, CATEGORIES = ["u1", "u2", "u3"], ["books", "tools"]
+
 
 def test_generation_ignores_partitioning(spark):
-    a = generate_transactions(spark, 5000, seed=7, partitions=1)
-    b = generate_transactions(spark, 5000, seed=7, partitions=13)
+    a = generate_transactions(spark, 5000, USERS, CATEGORIES, seed=7, partitions=1)
+    b = generate_transactions(spark, 5000, USERS, CATEGORIES, seed=7, partitions=13)
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
     stats = a.agg(F.min("amount"), F.max("amount"), F.countDistinct("user_id"), F.countDistinct("category"),
                   F.avg((F.col("event_time_ms") < F.col("arrival_ms")).cast("double"))).first()
     assert 0.0 <= stats[0] and stats[1] <= 500.0 and stats[2] == len(USERS) and stats[3] == len(CATEGORIES)
     assert 0.07 < stats[4] < 0.13
-    assert generate_transactions(spark, 10, seed=8).collect() != generate_transactions(spark, 10, seed=7).collect()
+    assert generate_transactions(spark, 10, USERS, CATEGORIES, seed=8).collect() != generate_transactions(spark, 10, USERS, CATEGORIES, seed=7).collect()
 
 
 def test_publish_offline_writes_keyed_json(spark, tmp_path):
-    df = generate_transactions(spark, 50, seed=1)
+    df = generate_transactions(spark, 50, USERS, CATEGORIES, seed=1)
     publish(keyed_messages(df), path=str(tmp_path / "out"))
     back = spark.read.json(str(tmp_path / "out")).collect()
     assert len(back) == 50
