@@ -40,7 +40,7 @@ def _stop_time(topic: DataFrame) -> int:
 
 def run_with_restart(spark: SparkSession, base: str, start, stop_ms: int | None = None,
                      restart: bool = True) -> str:
-    """Run ``start(stream, root, checkpoint, trigger)`` over the topic and return its output root.
+    """Run ``start(stream, root, checkpoint, trigger, console=)`` over the topic and return its output root.
 
     With ``restart`` the first run sees the records up to the stop time and
     stops; the second resumes from its checkpoint over the rest. Without it
@@ -57,9 +57,9 @@ def run_with_restart(spark: SparkSession, base: str, start, stop_ms: int | None
         runs = [topic]
     source = f"{work}/source"
     for part in runs:
-        stage_in_order(part, "record_id", source, BATCHES_PER_RUN)
-        stream = file_stream(spark, source, topic.schema)
-        jobs.run_available(start(stream, f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW))
+        files = stage_in_order(part, "record_id", source, BATCHES_PER_RUN)
+        stream = file_stream(spark, source, topic.schema, files)
+        jobs.run_available(start(stream, f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW, console=True))
     return f"{work}/out"
 
 
@@ -72,8 +72,8 @@ def running_totals_restart(spark: SparkSession, base: str, stop_ms: int | None =
 
 def category_summary_restart(spark: SparkSession, base: str, stop_ms: int | None = None) -> DataFrame:
     """Job 2 stopped and resumed: every closed window exactly once."""
-    def start(stream, root, checkpoint, trigger):
-        return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 0), False)
+    def start(*stream, console):
+        return jobs.start_window_job(*stream, Profile(10_000, 5_000, 0), False, console)
     return _summary_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
 
 
@@ -100,8 +100,8 @@ def _audit_rows(out: DataFrame) -> DataFrame:
 
 def late_data_audit_restart(spark: SparkSession, base: str, stop_ms: int | None = None) -> DataFrame:
     """Job 4 stopped and resumed: panes and late records without repeats or losses."""
-    def start(stream, root, checkpoint, trigger):
-        return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 5_000), True)
+    def start(*stream, console):
+        return jobs.start_window_job(*stream, Profile(10_000, 5_000, 5_000), True, console)
     return _audit_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
 
 
@@ -120,15 +120,15 @@ def running_totals_job(spark: SparkSession, base: str) -> DataFrame:
 
 def category_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 2 as a checkpointed stream: each closed window once."""
-    def start(stream, root, checkpoint, trigger):
-        return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 0), False)
+    def start(*stream, console):
+        return jobs.start_window_job(*stream, Profile(10_000, 5_000, 0), False, console)
     return _summary_rows(read_outputs(spark, run_with_restart(spark, base, start, restart=False)))
 
 
 def late_data_audit_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 4 as a checkpointed stream: panes to one output, too-late records to another."""
-    def start(stream, root, checkpoint, trigger):
-        return jobs.start_window_job(stream, root, checkpoint, trigger, Profile(10_000, 5_000, 5_000), True)
+    def start(*stream, console):
+        return jobs.start_window_job(*stream, Profile(10_000, 5_000, 5_000), True, console)
     return _audit_rows(read_outputs(spark, run_with_restart(spark, base, start, restart=False)))
 
 
@@ -151,9 +151,9 @@ def topic_ingest(spark: SparkSession, base: str) -> DataFrame:
     ship_package(spark)
     work = fresh_dir(spark, "landing")
     topic = _topic(spark, base)
-    stage_in_order(topic, "record_id", f"{work}/source", BATCHES_PER_RUN)
+    files = stage_in_order(topic, "record_id", f"{work}/source", BATCHES_PER_RUN)
     for run in ("first", "replay"):
-        stream = file_stream(spark, f"{work}/source", topic.schema)
+        stream = file_stream(spark, f"{work}/source", topic.schema, files)
         jobs.run_available(jobs.start_landing_job(stream, f"{work}/tables", f"{work}/checkpoint-{run}",
                                                   AVAILABLE_NOW))
     return read_landed(spark, f"{work}/tables/typed", f"{work}/tables/quarantine")
@@ -185,8 +185,8 @@ def running_totals_from_snapshot(spark: SparkSession, base: str, snapshot_id: in
     starts = offsets.latest_commits(commits, ["kafka_partition"]) \
         .select("kafka_partition", F.col("next_offset").alias("start_offset"))
     topic = _topic(spark, base)
-    stage_in_order(offsets.offsets_at_or_after(topic, starts), "record_id", f"{work}/source", BATCHES_PER_RUN)
-    valid = jobs.parsed_records(file_stream(spark, f"{work}/source", topic.schema)).filter(F.col("ok"))
+    files = stage_in_order(offsets.offsets_at_or_after(topic, starts), "record_id", f"{work}/source", BATCHES_PER_RUN)
+    valid = jobs.parsed_records(file_stream(spark, f"{work}/source", topic.schema, files)).filter(F.col("ok"))
     totals = running_totals_stream(valid.select(*jobs.COORDS, "record_id", "user_id", "amount"), "user_id",
                                    "record_id", "amount", [*jobs.COORDS, "record_id"], initial=balances)
     query = (totals.writeStream.format("parquet").option("path", f"{work}/sink")

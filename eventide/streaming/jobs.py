@@ -36,6 +36,14 @@ def parsed_records(records: DataFrame) -> DataFrame:
     return parse_records(records.withColumn("arrival_ms", arrival))
 
 
+def print_lines(lines: DataFrame) -> None:
+    """Print the ``line`` column to the standard output of the tasks that hold it (an executor's log)."""
+    def show(rows):
+        for row in rows:
+            print(row.line)
+    lines.select("line").where("line is not null").foreachPartition(show)
+
+
 class FanOut:
     """``foreachBatch`` handler writing one computed batch to several sinks.
 
@@ -59,10 +67,7 @@ class FanOut:
                     writer = writer.partitionBy(*partition_by)
                 writer.save(f"{self.root}/{name}/batch={batch_id}")
             if self.console:
-                # A console is a debugging sink: every line passes through the driver,
-                # one partition at a time.
-                for row in batch.select("line").toLocalIterator():
-                    print(row.line)
+                print_lines(batch)
         finally:
             batch.unpersist()
 
@@ -79,18 +84,46 @@ def _quarantine(b: DataFrame) -> DataFrame:
     return b.filter(~F.col("ok")).select(*COORDS, "arrival_ms", F.col("value").alias("raw_value"))
 
 
-def start_running_totals_job(records: DataFrame, root: str, checkpoint: str, trigger: dict):
-    """Job 3 as a stream: per valid record, the user's running count and total."""
+class Quarantining:
+    """``foreachBatch`` handler that sets unreadable records aside and hands the others to ``engine``.
+
+    With ``console`` the text lines that the engine wrote below ``lines`` are printed, too.
+    """
+
+    def __init__(self, root: str, engine: Callable[[DataFrame, int], None], columns: list[str], lines: str,
+                 console: bool = False):
+        self.root, self.engine, self.columns = root.rstrip("/"), engine, columns
+        self.lines, self.console = lines, console
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            _quarantine(batch).write.mode("overwrite").parquet(f"{self.root}/quarantine/batch={batch_id}")
+            self.engine(batch.filter(F.col("ok")).select(*self.columns), batch_id)
+            if self.console:
+                written = batch.sparkSession.read.schema("value string").text(f"{self.lines}/batch={batch_id}")
+                print_lines(written.withColumnRenamed("value", "line"))
+        finally:
+            batch.unpersist()
+
+
+def start_running_totals_job(records: DataFrame, root: str, checkpoint: str, trigger: dict,
+                             console: bool = False):
+    """Job 3 as a stream: per valid record, the user's running count and total; invalid ones quarantined."""
     parsed = parsed_records(records)
     valid = parsed.filter(F.col("ok")).select(*COORDS, "record_id", "arrival_ms", "user_id", "amount")
     totals = running_totals_stream(valid, "user_id", "record_id", "amount", [*COORDS, "record_id", "arrival_ms"])
     lines = totals.withColumn("line", text.running_line("user_id", "running_count", "running_total")) \
         .withColumn("bucket", text.hour_bucket("arrival_ms"))
+    rejected = parsed.filter(~F.col("ok")).select(*COORDS, "arrival_ms", F.col("value").alias("raw_value"))
     sinks = {
-        "rows": ("parquet", lambda b: b.drop("bucket"), []),
-        "totals": ("text", lambda b: b.select("bucket", F.col("line").alias("value")), ["bucket"]),
+        "rows": ("parquet", lambda b: b.where("line is not null").drop("bucket", "raw_value"), []),
+        "totals": ("text", lambda b: b.where("line is not null").select("bucket", F.col("line").alias("value")),
+                   ["bucket"]),
+        "quarantine": ("parquet", lambda b: b.where("line is null").select(*COORDS, "arrival_ms", "raw_value"), []),
     }
-    return (lines.writeStream.foreachBatch(FanOut(root, sinks)).option("checkpointLocation", checkpoint)
+    both = lines.unionByName(rejected, allowMissingColumns=True)
+    return (both.writeStream.foreachBatch(FanOut(root, sinks, console)).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
@@ -116,18 +149,18 @@ def window_lines(profile: Profile, panes: bool):
 
 
 def start_window_job(records: DataFrame, root: str, checkpoint: str, trigger: dict, profile: Profile,
-                     panes: bool):
-    """Jobs 2 and 4 as a stream: the strict-watermark window engine over valid records.
+                     panes: bool, console: bool = False):
+    """Jobs 2 and 4 as a stream: the strict-watermark window engine over valid records, invalid ones quarantined.
 
     Results are kept as typed rows and written as text lines into hourly
     folders (``lines/batch=<id>/output=<summary|ontime|late>/bucket=<hour>``).
     """
     parsed = parsed_records(records)
-    valid = parsed.filter(F.col("ok")).select(*COORDS, "record_id", "arrival_ms", *TYPED)
     engine = WindowEngine(root, profile, "category", "record_id", panes=panes,
                           late_columns=[*COORDS, "user_id", "amount", "event_time_ms", "arrival_ms"],
                           render=window_lines(profile, panes))
-    return (valid.writeStream.foreachBatch(engine).option("checkpointLocation", checkpoint)
+    handler = Quarantining(root, engine, [*COORDS, "record_id", "arrival_ms", *TYPED], f"{root}/lines", console)
+    return (parsed.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
@@ -140,7 +173,7 @@ def start_transaction_log_job(records: DataFrame, root: str, checkpoint: str, tr
     ``quarantine`` (raw values of unreadable records).
     """
     parsed = parsed_records(records).withColumn(
-        "line", text.log_line("user_id", "category", "amount", "event_time_ms")) \
+        "line", F.when(F.col("ok"), text.log_line("user_id", "category", "amount", "event_time_ms"))) \
         .withColumn("bucket", text.hour_bucket("arrival_ms"))
     sinks = {
         "log": ("text", lambda b: b.filter(F.col("ok")).select("bucket", F.col("line").alias("value")), ["bucket"]),
@@ -153,13 +186,14 @@ def start_transaction_log_job(records: DataFrame, root: str, checkpoint: str, tr
 
 
 def start_inactivity_job(records: DataFrame, root: str, checkpoint: str, trigger: dict,
-                         timeout_ms: int = 30_000):
-    """Job 5 as a stream: activity rows and inactivity alerts on the arrival clock."""
+                         timeout_ms: int = 30_000, console: bool = False):
+    """Job 5 as a stream: activity rows and inactivity alerts on the arrival clock; invalid records quarantined."""
     from eventide.streaming.inactivity import InactivityEngine
     parsed = parsed_records(records)
-    valid = parsed.filter(F.col("ok")).select("record_id", "arrival_ms", "user_id", "amount")
     engine = InactivityEngine(root, timeout_ms, "record_id")
-    return (valid.writeStream.foreachBatch(engine).option("checkpointLocation", checkpoint)
+    handler = Quarantining(root, engine, ["record_id", "arrival_ms", "user_id", "amount"], f"{root}/lines/monitor",
+                           console)
+    return (parsed.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 
@@ -172,8 +206,8 @@ def start_landing_job(records: DataFrame, root: str, checkpoint: str, trigger: d
             .trigger(**trigger).start())
 
 
-def start_totals_upsert_job(records: DataFrame, root: str, checkpoint: str, trigger: dict):
-    """Keep the per-user totals table current from each micro-batch of valid records."""
+def start_totals_upsert_job(records: DataFrame, root: str, checkpoint: str, trigger: dict, console: bool = False):
+    """Keep the per-user totals table current from each micro-batch of valid records; it has no lines to print."""
     from eventide.streaming.upsert import TotalsUpsert
     valid = parsed_records(records).filter(F.col("ok")).select("record_id", "user_id", "amount", "arrival_ms")
     return (valid.writeStream.foreachBatch(TotalsUpsert(f"{root}/totals")).option("checkpointLocation", checkpoint)

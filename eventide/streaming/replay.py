@@ -1,14 +1,16 @@
 """Feeding stored tables to streaming queries in arrival order.
 
 A table is cut into contiguous ranges of its order column and each range is
-appended as its own files, one write after the other. A file stream reading
-one file per trigger then sees the rows in order, one range per micro-batch.
+appended as the same number of files, one write after the other. A file stream
+taking so many files per trigger then sees one range per micro-batch.
 On a cluster the same queries read the Kafka topic instead
 (``kafka_source``).
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,20 +18,28 @@ from pyspark.sql.streaming import StreamingQuery
 from eventide.operators.blocks import plan_blocks, with_blocks
 
 
-def stage_in_order(df: DataFrame, order: str, path: str, batches: int) -> int:
-    """Append ``df`` to ``path`` as ``batches`` consecutive ranges of ``order``.
+# Rows that one task writes, and that one micro-batch takes at most.
+ROWS_PER_FILE = 2_000_000
+ROWS_PER_BATCH = 200_000_000
+
+
+def stage_in_order(df: DataFrame, order: str, path: str, batches: int, rows_per_file: int = ROWS_PER_FILE) -> int:
+    """Append ``df`` to ``path`` as at least ``batches`` consecutive ranges of ``order``.
 
-    Returns the number of non-empty ranges written.
+    Returns the number of files in a range. All tasks write one range together, each
+    its own part of it; a stream that takes so many files per trigger gets one range
+    per micro-batch.
     """
     n = df.count()
-    layout = plan_blocks(df, order, max(1, -(-n // max(1, batches))))
-    with_block = with_blocks(df, order, layout, "_range")
-    written = 0
-    for b in range(layout.blocks):
-        part = with_block.filter(F.col("_range") == b).drop("_range")
-        part.coalesce(1).sortWithinPartitions(order).write.mode("append").parquet(path)
-        written += 1
-    return written
+    batches = max(1, batches, math.ceil(n / ROWS_PER_BATCH))
+    files = max(1, math.ceil(n / batches / rows_per_file))
+    layout = plan_blocks(df, order, max(1, math.ceil(n / (batches * files))))
+    dealt = with_blocks(df, order, layout, "_file")
+    for first in range(0, layout.blocks, files):
+        part = dealt.where(F.col("_file").between(first, first + files - 1))
+        (part.repartitionById(files, (F.col("_file") - first).cast("int")).drop("_file").sortWithinPartitions(order)
+         .write.mode("append").parquet(path))
+    return files
 
 
 def file_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from eventide.sources.generate import generate_transactions
 from eventide.sources.messages import keyed_messages, publish
-from eventide.streaming.jobs import FanOut
+from eventide.streaming import jobs
 
 # made up for the tests
 USERS, CATEGORIES = ["u1", "u2", "u3"], ["books", "tools"]
@@ -31,8 +31,9 @@ def test_publish_offline_writes_keyed_json(spark, tmp_path):
     assert all(json.loads(r.value)["userId"] == r.key for r in back)
 
 
-def test_console_prints_every_line(spark, tmp_path, capsys):
+def test_console_prints_every_line(spark, tmp_path, monkeypatch):
     df = spark.createDataFrame([(f"line {i}",) for i in range(50)], "line string")
-    FanOut(str(tmp_path), {"copy": ("parquet", lambda b: b, [])}, console=True)(df, 0)
-    printed = capsys.readouterr().out.splitlines()
+    printed = []
+    monkeypatch.setattr(jobs, "print_lines", lambda lines: printed.extend(r.line for r in lines.collect()))
+    jobs.FanOut(str(tmp_path), {"copy": ("parquet", lambda b: b, [])}, console=True)(df, 0)
     assert sorted(printed) == sorted(f"line {i}" for i in range(50))
