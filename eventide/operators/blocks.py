@@ -112,7 +112,7 @@ def _settled_carries(data: DataFrame, carried: DataFrame, keys: list[str], in_bl
     """
     parts = [*keys, BLOCK]
     rows = stage(data.select(*parts, SYNTH, *values, F.struct(*in_block).alias("_at")), "scan-values")
-    scan = Window.partitionBy(*parts).orderBy(F.col(SYNTH).desc(), "_at")
+    scan = Window.partitionBy(*parts).orderBy(F.col(SYNTH).desc(), "_at", *[F.col(v).desc_nulls_last() for v in values])
     by_key = Window.partitionBy(*keys).orderBy(BLOCK)
     earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
     while True:
@@ -153,8 +153,12 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     data = data.withColumns(value_cols).withColumn(SYNTH, F.lit(False))
 
     parts = [F.col(k) for k in keys] + [F.col(BLOCK)]
-    # values last, so that rows which tie are always added in the same order
-    sort_cols = [F.col(c) for c in [order, *(tiebreak or []), *value_cols]]
+    doubles = [f"_v{i}" for i, s in enumerate(scans)
+               if s.kind == "sum" and data.schema[f"_v{i}"].dataType.typeName() == "double"]
+    # Rows that tie come with larger values first: sums are then always added in the same
+    # order, and of equal rows none misses the maximum that another one brings.
+    in_block = [F.col(c) for c in [order, *(tiebreak or [])]]
+    sort_cols = in_block + [F.col(v).desc_nulls_last() for v in [*doubles, *value_cols]]
     result_cols = {}
     if layout.blocks > 1:
         block_aggs = []
@@ -174,10 +178,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
         carried = (carried.filter(F.col("_earlier") > 0).drop("_earlier")
                    .withColumn(SYNTH, F.lit(True))
                    .withColumn(order, F.lit(layout.low - 1).cast(df.schema[order].dataType)))
-        doubles = [f"_v{i}" for i, s in enumerate(scans)
-                   if s.kind == "sum" and data.schema[f"_v{i}"].dataType.typeName() == "double"]
         if doubles:
-            carried = _settled_carries(data, carried, keys, sort_cols, doubles)
+            carried = _settled_carries(data, carried, keys, in_block, doubles)
         data = data.unionByName(carried, allowMissingColumns=True)
 
     by_block = Window.partitionBy(*parts).orderBy(F.col(SYNTH).desc(), *sort_cols)
