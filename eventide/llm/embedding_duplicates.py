@@ -5,6 +5,12 @@ until its leaves are small. The two sides of a split overlap: vectors near the
 middle go to both. Near-duplicates that one tree separates meet in another. Only
 vectors in the same leaf are compared, exactly, and linked ones are joined to
 components.
+
+Every split cuts through a crowd, a group of near copies that is large beside a
+leaf, so crowds are found first and kept out of the forest. Their vectors are
+compared exactly with all that can be near them, in pairs of blocks that many tasks
+share. Links are counted there and not listed, as their number grows with the square
+of a crowd's size.
 """
 
 from __future__ import annotations
@@ -14,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.config import stage
@@ -26,6 +32,11 @@ SAMPLED_ROWS = 1024
 LEVELS = 4
 # Split tables up to this many nodes are broadcast (150 bytes each).
 BROADCAST_NODES = 50_000
+# Trees that look for crowds; a vector with near ones in this share of a full leaf is in one.
+CROWD_TREES = 2
+CROWD_SHARE = 0.25
+# Vectors on each side of an exact comparison in one task.
+BLOCK_ROWS = 4096
 
 
 def _directions(tree: int, depth: int, size: int, seed: int) -> np.ndarray:
@@ -118,6 +129,121 @@ def _compared(leaf: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["id", "near"])
 
 
+def _leaf_crowds(leaf: pd.DataFrame, least: float, crowd_rows: float) -> pd.DataFrame:
+    """Centres of the crowds that a leaf holds a part of."""
+    vectors, found = np.stack(leaf["unit"].to_numpy()), []
+    near = vectors @ vectors.T >= least
+    while (sizes := near.sum(axis=1)).max() >= crowd_rows:
+        members = near[sizes.argmax()].copy()
+        centre = vectors[members].mean(axis=0)
+        found.append(centre / np.linalg.norm(centre))
+        near[members] = False
+        near[:, members] = False
+    return pd.DataFrame([(leaf["group"].iloc[0], centre) for centre in found], columns=["group", "centre"])
+
+
+def _placed(batches: Iterator[pa.RecordBatch], centres: dict[int, list[tuple[int, np.ndarray]]],
+            least: float) -> Iterator[pa.RecordBatch]:
+    """The crowd that each vector is in, if any, and all crowds whose members can be near it."""
+    # an angle twice as wide, and a little more for rounding
+    reach = 2 * least**2 - 1 - 1e-9 if least > 0 else -2.0
+    for batch in batches:
+        rows = batch.to_pandas()
+        crowd, around = np.full(len(rows), -1), [[] for _ in range(len(rows))]
+        for group, at in rows.groupby("group").indices.items():
+            if group in centres:
+                names = np.array([name for name, _ in centres[group]])
+                cosines = np.stack(rows["unit"].to_numpy()[at]) @ np.stack([c for _, c in centres[group]]).T
+                crowd[at] = np.where(cosines.max(axis=1) >= least, names[cosines.argmax(axis=1)], -1)
+                for i, near in zip(at, cosines >= reach):
+                    around[i] = names[near]
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(crowd, pa.int64()), pa.array(around, pa.list_(pa.int64()))],
+            [*batch.schema.names, "crowd", "around"])
+
+
+def _crowds(vectors: DataFrame, leaf_rows: int, overlap: float, least: float, seed: int) -> DataFrame:
+    """Add to each vector its ``crowd``, or -1, and the crowds ``around`` it.
+
+    Vectors outside the crowds found so far are searched again until no crowd is left.
+    """
+    centres: dict[int, list[tuple[int, np.ndarray]]] = {}
+    number = 0
+    while True:
+        placed = stage(vectors.mapInArrow(
+            lambda batches: _placed(batches, centres, least),
+            "id bigint, group bigint, unit array<double>, copies bigint, crowd bigint, around array<bigint>"), "crowds")
+        rest = placed.where("crowd < 0")
+        large = rest.groupBy("group").count().where(F.col("count") > leaf_rows).select("group")
+        found = []
+        for leaves in _leaves(rest.join(large, "group", "left_semi"), CROWD_TREES, leaf_rows, overlap, seed + number + 1):
+            found += leaves.groupBy("group", "tree", "node", "depth").applyInPandas(
+                lambda leaf: _leaf_crowds(leaf, least, CROWD_SHARE * leaf_rows), "group bigint, centre array<double>").collect()
+        if not found:
+            return placed
+        new: dict[int, list[np.ndarray]] = {}
+        for group, centre in found:
+            others = new.setdefault(group, [])
+            # parts of one crowd have nearly the same centre
+            if not others or (np.stack(others) @ centre).max() < least:
+                others.append(np.array(centre))
+                centres.setdefault(group, []).append((number, others[-1]))
+                number += 1
+
+
+def _stars(near: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that connect the ids of both sides as all the near pairs do."""
+    todo, fresh = near.any(axis=1), np.ones(len(right), bool)
+    while todo.any():
+        rows = np.array([todo.argmax()])
+        hub = left[rows[0]]
+        todo[rows] = False
+        while len(rows):
+            columns = np.flatnonzero(near[rows].any(axis=0) & fresh)
+            fresh[columns] = False
+            yield from ((i, hub) for i in right[columns])
+            rows = np.flatnonzero(near[:, columns].any(axis=1) & todo)
+            todo[rows] = False
+            yield from ((i, hub) for i in left[rows])
+
+
+def _block_links(block: pd.DataFrame, least: float) -> pd.DataFrame:
+    """How many vectors are near each one, as ``others``, and links that connect them.
+
+    A pair is counted for a vector in its own crowd's blocks, or in those of the
+    other's crowd if it is in none.
+    """
+    whole = block["low"].iloc[0] == block["high"].iloc[0]
+    sides = [block] * 2 if whole else [block[block["side"] == block[s]] for s in ("low", "high")]
+    if not all(map(len, sides)):
+        return pd.DataFrame(columns=["id", "others", "hub"])
+    (a, b), (left, right) = sides, (np.stack(s["unit"].to_numpy()) for s in sides)
+    near = np.concatenate([left[i : i + 1024] @ right.T >= least for i in range(0, len(left), 1024)])
+    if whole:
+        np.fill_diagonal(near, False)
+    inside = [(s["crowd"] == s["centre"]).to_numpy() for s in sides]
+    near[np.ix_(~inside[0], ~inside[1])] = False
+    out = [pd.DataFrame(_stars(near, a["id"].to_numpy(), b["id"].to_numpy()), columns=["id", "hub"]).assign(others=0)]
+    for side, other, pairs, own in [(a, b, near, inside[0]), (b, a, near.T, inside[1])][: 1 if whole else 2]:
+        copies = other["copies"].to_numpy()
+        counts = np.concatenate([pairs[i : i + 1024].astype(float) @ copies for i in range(0, len(side), 1024)])
+        counted = own | (side["crowd"] < 0).to_numpy()
+        out.append(pd.DataFrame({"id": side["id"], "others": counts.astype(int), "hub": side["id"]})[counted & (counts > 0)])
+    return pd.concat(out)[["id", "others", "hub"]]
+
+
+def _crowd_links(placed: DataFrame, least: float) -> DataFrame:
+    """Links of the crowds' vectors with each other and with those outside, block by block."""
+    rows = placed.select("id", "unit", "copies", "crowd", F.explode("around").alias("centre"))
+    blocks = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
+    dealt = (rows.join(rows.groupBy("centre").count().withColumn("blocks", blocks), "centre")
+             .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("count", "blocks", "other"))
+    return dealt.groupBy("centre", "low", "high").applyInPandas(
+        lambda block: _block_links(block, least), "id bigint, others bigint, hub bigint")
+
+
 def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: str = "embedding",
                            label: str = "label", least_cosine: float = 0.93, trees: int = 10,
                            leaf_rows: int = 1500, overlap: float = 0.1, seed: int = 5) -> DataFrame:
@@ -129,38 +255,48 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: s
     they occur. Of a component the smallest key is kept. Repeated keys with equal
     vectors count as one vector and give one row; rows without a key give none.
 
-    Links between different vectors are found with high probability, not surely:
-    a pair is missed if all ``trees`` separate it.
+    All links of vectors in crowds are found. Those between other vectors are found
+    with high probability, not surely: a pair is missed if all ``trees`` separate it.
     """
     numbers = F.col("_v")
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"),
                           F.col(vector).cast("array<double>").alias("_v")).where("id is not null")
     finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     largest = F.array_max(F.transform(numbers, F.abs))
+
+    def divided(values: Column, by: Column) -> Column:
+        # through an array of one, so that the divisor is worked out once and not for every component
+        return F.transform(F.array(by), lambda d: F.transform(values, lambda x: x / d))[0]
+
     # scaled by the largest component first, so that no square overflows or vanishes
-    scaled = F.transform(numbers, lambda x: x / largest)
-    norm = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
+    unit = F.transform(F.array(divided(numbers, largest)), lambda scaled: divided(
+        scaled, F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))))[0]
     usable = F.col("label").isNotNull() & finite & (F.size(numbers) > 0) & (largest > 0)
     usable_rows = rows.where(usable).select(
         "id", F.xxhash64("label", F.size(numbers)).alias("group"),
-        F.transform(scaled, lambda x: x / norm).alias("unit"))
+        unit.alias("unit"))
     named = stage(usable_rows.withColumn("content", F.sha2(F.concat_ws(",", F.col("unit").cast("array<string>")), 256)),
                   "unit-vectors")
     classes = stage(named.groupBy("group", "content").agg(F.min("id").alias("first"), F.countDistinct("id").alias("copies")),
                     "vector-classes")
-    distinct = named.join(classes, ["group", "content"]).where("id = first").select("id", "group", "unit").dropDuplicates(["id", "group"])
+    distinct = (named.join(classes, ["group", "content"]).where("id = first").select("id", "group", "unit", "copies")
+                .dropDuplicates(["id", "group"]))
+    placed = _crowds(stage(distinct, "distinct-vectors"), leaf_rows, overlap, least_cosine, seed)
+    in_crowds = stage(_crowd_links(placed, least_cosine), "crowd-links")
 
     near = None
-    for leaves in _leaves(stage(distinct, "distinct-vectors"), trees, leaf_rows, overlap, seed):
-        found = leaves.select("id", "group", "tree", "node", "depth", "unit").groupBy("group", "tree", "node", "depth").applyInPandas(
+    for leaves in _leaves(placed.where("crowd < 0"), trees, leaf_rows, overlap, seed):
+        # a group that fits into one leaf is the same in all trees
+        found = leaves.where("depth > 0 or tree = 0").select("id", "group", "tree", "node", "depth", "unit").groupBy("group", "tree", "node", "depth").applyInPandas(
             lambda leaf: _compared(leaf, least_cosine), "id bigint, near array<bigint>")
         found = stage(found, "near-vectors")
         near = found if near is None else near.union(found)
     links = stage(near.select("id", F.explode("near").alias("other")).distinct(), "vector-links")
 
     copies = classes.select(F.col("first").alias("other"), "copies")
-    linked = links.join(copies, "other").groupBy(F.col("id").alias("first")).agg(F.sum("copies").alias("others"))
-    components = connected_components(links.where("id > other"), "id", "other")
+    linked = (links.join(copies, "other").select("id", F.col("copies").alias("others")).union(in_crowds.select("id", "others"))
+              .groupBy(F.col("id").alias("first")).agg(F.sum("others").alias("others")))
+    components = connected_components(links.where("id > other").union(in_crowds.select("id", "hub")), "id", "other")
     of_class = (classes.join(linked, "first", "left")
                 .join(components.withColumnRenamed("id", "first"), "first", "left")
                 .select("group", "content", (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

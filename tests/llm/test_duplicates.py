@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from eventide.llm import embedding_duplicates
 from eventide.llm.components import connected_components
 from eventide.llm.embedding_duplicates import near_duplicate_vectors
 from eventide.llm.jaccard_join import jaccard_groups, linked_sets
@@ -42,6 +43,26 @@ def test_vectors_match_brute_force_in_small_leaves(spark):
     assert near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_groups_larger_than_a_leaf_keep_all_links(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "BLOCK_ROWS", 400)
+    rng = np.random.default_rng(4)
+    # two crowds side by side, and vectors at their edge
+    centre = rng.normal(size=32)
+    beside = centre + rng.normal(scale=0.45, size=32)
+    spread = np.repeat([0.2, 0.2, 0.33], [900, 600, 100])[:, None]
+    vectors = np.repeat([centre, beside, centre], [900, 600, 100], axis=0) + spread * rng.normal(size=(1600, 32))
+    vectors = np.concatenate([vectors, rng.normal(size=(400, 32)), vectors[:50]])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    near = units @ units.T >= 0.93
+    np.fill_diagonal(near, False)
+    component = np.arange(len(near))
+    while (after := np.where(near, component, len(near)).min(axis=1).clip(max=component)).tolist() != component.tolist():
+        component = after
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table, leaf_rows=100).collect()}
+    assert found == {i: (n, c) for i, (n, c) in enumerate(zip(near.sum(axis=1).tolist(), component.tolist()))}
+
+
 def _shingles(text, width=4):
     words = (text or "").lower().split()
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
