@@ -13,6 +13,7 @@ import json
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -31,19 +32,22 @@ def byte_pair_encoding(tokenizer: str) -> tiktoken.Encoding:
     """The fast encoder with the same ids as a byte-level tokenizer's JSON file.
 
     It merges pairs in the order of their ids, so the file's merges must be in that order.
+    Added tokens that a text spells out get their single ids with ``allowed_special="all"``.
     """
     content = json.loads(tokenizer)
     vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
     merged = [vocabulary["".join(m if isinstance(m, list) else m.split(" "))] for m in merges]
     if (content["pre_tokenizer"] or {}).get("type") != "ByteLevel" or merged != sorted(merged):
         raise ValueError("a byte-level tokenizer with merges in the order of their ids is needed")
-    special = {t["content"] for t in content["added_tokens"]}
+    special = {t["content"]: t["id"] for t in content["added_tokens"]}
+    if any(t.get(rule) for t in content["added_tokens"] for rule in ("single_word", "lstrip", "rstrip")):
+        raise ValueError("added tokens must stand for exactly their text")
     # printable bytes stand for themselves, the others for the characters from 256 on
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(text: Column, tokenizer: str, end_id: int, length: int) -> Column:
@@ -60,7 +64,7 @@ def token_pieces(text: Column, tokenizer: str, end_id: int, length: int) -> Colu
 
     @F.arrow_udf(kind)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = byte_pair_encoding(tokenizer).encode_ordinary
+        encode = partial(byte_pair_encoding(tokenizer).encode, allowed_special="all")
         for texts in batches:
             offsets, rows = [0], []
             for text in texts:

@@ -79,16 +79,16 @@ def test_plan_places_every_piece_without_gaps():
 def test_packed_tokens_are_those_of_the_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     fast, rng = byte_pair_encoding(tokenizer.to_str()), random.Random(2)
     for _ in range(300):
-        text = "".join(rng.choices(" \n\t\x1c\x85\xa0ab1'!é日", k=30))
-        assert fast.encode_ordinary(text) == tokenizer.encode(text, add_special_tokens=False).ids
-    rows = [(1, "word " * 5000), (2, None), (2, ""), (None, "a b"), (3, "long text " * 20)]
+        text = "".join(rng.choices([*" \n\t\x1c\x85\xa0ab1'!é日", "<|endoftext|>"], k=30))
+        assert fast.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+    rows = [(1, "word " * 5000), (2, None), (2, ""), (None, "a b"), (3, "long text " * 20), (4, "a<|endoftext|> b")]
     found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()
     long = sorted((r.piece, r.start, r.length) for r in found if r.doc_id == 1)
     total = len(tokenizer.encode("word " * 5000, add_special_tokens=False).ids) + 1
-    assert sum(n for _, _, n in long) == total and {n for _, _, n in long[1:]} == {1024} and len(found) == len(long) + 4
+    assert sum(n for _, _, n in long) == total and {n for _, _, n in long[1:]} == {1024} and len(found) == len(long) + 5
+    assert [r.length for r in found if r.doc_id == 4] == [4]
     assert len({r.sequence_id for r in found}) == -(-sum(r.length for r in found) // 1024)
 
 
