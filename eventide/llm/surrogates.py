@@ -31,6 +31,36 @@ GIVEN_NAMES = {
     ("cyrillic", "male"): ["Александр", "Алексей", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел",
                            "Сергей", "Юрий"],
 }
+# Further given names by which people are recognised; surrogates never use them. Names
+# that are as often other words or places (May, Mark, Jordan) are left to their context.
+KNOWN_NAMES = {
+    ("latin", "female"): """Abigail Agnes Aisha Alexandra Alicia Alison Amanda Amelia Amy Ana Andrea Angela Anita Ann Anna
+        Anne Annie Antonia Audrey Barbara Beth Betty Brenda Camille Carla Carmen Carol Caroline Carolyn Catherine Cecilia
+        Chiara Chloe Christina Christine Cindy Claire Cynthia Deborah Debra Denise Diana Diane Donna Doris Dorothy Edith
+        Eileen Elena Eleanor Elisabeth Ella Ellen Emily Erika Esther Eva Evelyn Fatima Fiona Frances Francesca Gabriela
+        Giulia Gloria Greta Hazel Heather Heidi Helen Helena Ingrid Irene Isabel Isabella Jacqueline Jane Janet Janice
+        Jasmine Jean Jennifer Jessica Joan Joanna Joyce Juana Judith Judy Julie Karen Kathleen Kelly Kimberly Kristin
+        Lauren Leila Linda Lisa Louise Lucia Lucy Lydia Madison Marie Marion Marta Martha Megan Melissa Mia Michelle Monica
+        Nadia Nancy Natalie Natasha Nina Nora Olga Pamela Paula Pauline Petra Priya Rachel Rebecca Renate Rita Rosa Ruth
+        Samantha Sandra Sara Sharon Shirley Silvia Sofia Sophia Stephanie Susanne Sylvia Tanya Teresa Theresa Tina Ursula
+        Valentina Valerie Vanessa Vera Veronica Wendy Yasmin Yolanda Yvonne Zoe""".split(),
+    ("latin", "male"): """Aaron Adam Adrian Ahmed Alan Albert Alejandro Alex Alfred Ali Andreas Anthony Antonio Arthur Bernard
+        Bob Brandon Brian Bruce Bryan Carl Carlos Christian Christopher Claude Craig Daniele Dennis Diego Dmitri Donald
+        Douglas Dylan Edgar Eduardo Edwin Eric Erik Ethan Eugene Felix Fernando Francesco Francis Francisco Franz Fred
+        Frederick Friedrich Gary Gerald Giovanni Giuseppe Gordon Greg Gregory Hans Harold Harry Hassan Heinrich Howard Hugo
+        Ian Ibrahim Igor Ivan Jacob Jakob Jason Javier Jeffrey Jeremy Jerry Jim Joe Joel Johann Johannes Jonathan Jorge Jose
+        Joshua Juan Julian Jürgen Justin Karl Keith Kenneth Kevin Klaus Larry Lars Leonard Louis Luca Lucas Luis Lukas Marco
+        Marcus Mario Markus Martin Matteo Matthew Max Miguel Mike Mohamed Mohammed Muhammad Nathan Nicholas Nicolas Noah
+        Omar Oscar Otto Pablo Patrick Paul Pedro Philip Philippe Pierre Rafael Ralph Raymond Ricardo Roger Roland Ronald Roy
+        Russell Ryan Samuel Scott Sean Sebastian Sergio Simon Stefan Stephen Steve Steven Stuart Terry Theodore Timothy Tom
+        Tony Vincent Vladimir Walter Wolfgang Zachary""".split(),
+    ("cyrillic", "female"): """Алина Алла Валентина Валерия Вера Вероника Виктория Галина Дарья Евгения Елизавета Жанна
+        Зинаида Инна Кристина Ксения Лариса Лидия Людмила Маргарита Марина Надежда Нина Оксана Полина Раиса Светлана София
+        Тамара Юлия Яна""".split(),
+    ("cyrillic", "male"): """Анатолий Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор Виталий Владимир
+        Владислав Вячеслав Геннадий Георгий Григорий Даниил Денис Евгений Егор Игорь Илья Кирилл Константин Леонид Максим
+        Никита Олег Пётр Роман Руслан Семён Станислав Степан Тимофей Фёдор Ярослав""".split(),
+}
 SYLLABLES = {
     "latin": ["bar", "bel", "cor", "dal", "fen", "gar", "hol", "ker", "lan", "mar", "nor", "pel", "ros", "sel",
               "tor", "win"],
@@ -39,7 +69,11 @@ SYLLABLES = {
 }
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-_ALL_GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
+_ALL_GIVEN = "|".join(n for table in (GIVEN_NAMES, KNOWN_NAMES) for names in table.values() for n in names)
+_TITLES = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Professor|Herr|Frau|Señor|Señora|Monsieur|Madame|Mme|Signor|Signora)\.?"
+_INTRODUCED = r"(?i:my name is|name:|named|mein name ist|ich heiße|je m'appelle|me llamo|mi chiamo|меня зовут|имя:)"
+# What follows a whole number: no digits or letters, but perhaps an expiry date or a security code.
+_CARD_END = r"(?!\w|-(?!\d{2,4}(?!\w))\w)"
 
 # What each type of entity looks like, in the order in which they are tried. All begin
 # where a word does; a look at the first characters comes first, which keeps the search fast.
@@ -49,12 +83,19 @@ PATTERNS = {
     "ip": rf"(?=\d)(?<!\w\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\w)",
     "iban": r"(?=[A-Z]{2}\d)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
     "ssn": r"(?=\d)(?<!-)\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?=[2-6])(?<!-)[2-6](?:[ -]?\d){12,18}(?![\w-])",
-    "phone": r"(?=[+(])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)",
-    "name": rf"(?=\p{{Lu}}\p{{Ll}})(?:{_ALL_GIVEN}) \p{{Lu}}\p{{Ll}}{{2,}}(?!\p{{L}})",
+    # each network's own lengths; what fits the longest may be a shorter number and a code
+    "card": (r"(?=[2-6])(?<!-)(?!\d{3}[ -]\d{3}[ -]\d{4}(?!\d))"
+             rf"(?:4(?:[ -]?\d){{18}}{_CARD_END}(?!\.\d|[ -]\d{{3}}[ .-]?\d{{4}})|[2456](?:[ -]?\d){{15}}{_CARD_END}(?!\.\d)"
+             rf"|3[ -]?[47](?:[ -]?\d){{13}}{_CARD_END}|4(?:[ -]?\d){{12}}{_CARD_END})"),
+    "phone": (r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?|\(\d{2,4}\)[ .-]?)\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)"
+              r"|(?<!\d[.-])(?:(?:1[ .-])?\d{3}(?<a>[ .-])\d{3}\k<a>\d{4}"
+              r"|(?=0(?:[ .-]?\d){8,10}(?!\d))0\d{1,4}(?<b>[ .-])\d{2,4}(?:\k<b>\d{2,4}){1,3}"
+              r"|0[1-9]\d{1,3}[ /-]\d{6,8})(?!\w|[.-]\d))"),
+    "name": (rf"(?=\p{{Lu}}\p{{Ll}})(?:(?:{_ALL_GIVEN}) \p{{Lu}}\p{{Ll}}{{2,}}(?!\p{{L}})"
+             rf"|(?<=\b(?:{_TITLES}|{_INTRODUCED}) )(?!{_TITLES} )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?(?!\p{{L}}))"),
 }
 _ANY = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(PATTERNS.values())})"
-_CARD_NETWORKS = r"^(4\d{12,18}|5[1-5]\d{14}|2[2-7]\d{14}|3[47]\d{13}|6\d{15})$"
+_CARD_NETWORKS = r"^(4\d{12}(?:\d{3}){0,2}|5[1-5]\d{14}|2[2-7]\d{14}|3[47]\d{13}|6\d{15})$"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -75,6 +116,15 @@ def _check_sum(digits: Column) -> Column:
     return F.aggregate(F.transform(F.split(F.reverse(digits), ""), value), F.lit(0), lambda s, x: s + x)
 
 
+def _without_code(value: Column) -> Column:
+    """A mention without the digits that follow a shorter card number in it."""
+    def number(digits: int) -> Column:
+        start = F.regexp_extract(value, rf"^(4(?:[ -]?\d){{{digits - 1}}})(?!\d)", 1)
+        return F.when((start != "") & (_check_sum(_digits(start)) % 10 == 0), start)
+
+    return F.when(value.rlike(r"^4(?:[ -]?\d){15,18}$"), F.coalesce(number(19), number(16), number(13), value)).otherwise(value)
+
+
 def entity_type(value: Column) -> Column:
     """The type of a detected string; null where it only looks like one, as a number without its check digit."""
     found = F.lit(None).cast("string")
@@ -84,6 +134,8 @@ def entity_type(value: Column) -> Column:
             fits = value.rlike(r"^[A-Za-z0-9+/_-]{16,}$") & value.rlike("[A-Za-z]")
         elif name == "card":
             fits = fits & _digits(value).rlike(_CARD_NETWORKS) & (_check_sum(_digits(value)) % 10 == 0)
+        elif name == "name":  # without the context in which it was found
+            fits = value.rlike(r"^\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?$")
         found = F.when(fits, name).otherwise(found)
     return found
 
@@ -122,10 +174,17 @@ def _name(value: Column, seed: Column, attempt: Column) -> Column:
         drawn = F.transform(places, lambda i: F.get(parts, _number(seed, i, len(syllables))))
         return F.initcap(F.array_join(drawn, ""))
 
-    given, out = F.substring_index(value, " ", 1), value
-    for (script, _), names in GIVEN_NAMES.items():
+    given, cyrillic = F.substring_index(value, " ", 1), value.rlike(r"^\p{IsCyrillic}")
+
+    def renamed(names: list[str], script: str) -> Column:
         other = F.get(F.array(*map(F.lit, names)), _number(seed, 0, len(names)))
-        out = F.when(given.isin(names), F.concat_ws(" ", other, surname(SYLLABLES[script]))).otherwise(out)
+        return F.concat_ws(" ", F.when(value.contains(" "), other), surname(SYLLABLES[script]))
+
+    # given names that are not known get one of either gender
+    either = {s: [n for (script, _), names in GIVEN_NAMES.items() if script == s for n in names] for s in SYLLABLES}
+    out = F.when(cyrillic, renamed(either["cyrillic"], "cyrillic")).otherwise(renamed(either["latin"], "latin"))
+    for (script, gender), names in GIVEN_NAMES.items():
+        out = F.when(given.isin(names + KNOWN_NAMES[script, gender]), renamed(names, script)).otherwise(out)
     return out
 
 
@@ -190,11 +249,12 @@ def replace_personal_data(documents: DataFrame, secret_key: str, *, key: str = "
     """
     column, found = F.col(text), F.regexp_extract_all(F.col(text), F.lit(f"({_ANY})"), F.lit(1))
 
-    def described(value: Column) -> Column:
-        return _let(entity_type(value), lambda kind: F.struct(kind.alias("kind"), canonical(kind, value).alias("value")))
+    def described(mention: Column) -> Column:
+        return _let(_without_code(mention), lambda value: _let(entity_type(value), lambda kind: F.struct(
+            kind.alias("kind"), canonical(kind, value).alias("value"), value.alias("written"))))
 
     mentions = stage(documents.select(F.col(key).alias("_key"), F.explode(found).alias("mention"))
-                     .select("_key", described(F.col("mention")).alias("entity")).select("_key", "entity.*")
+                     .select("_key", described(F.col("mention")).alias("entity")).select("_key", "entity.kind", "entity.value")
                      .where("kind is not null").distinct(), "entities")
     redrawn = stage(redrawn_entities(mentions.select("kind", "value").distinct(), secret_key), "redrawn")
     rows = documents.withColumn("_found", found)
@@ -212,7 +272,8 @@ def replace_personal_data(documents: DataFrame, secret_key: str, *, key: str = "
         return _let(surrogate(kind, plain, secret_key, again), lambda new: _written_as(kind, value, new))
 
     def replaced(value: Column) -> Column:
-        return _let(described(value), lambda e: F.when(e["kind"].isNull(), value).otherwise(written(value, e)))
+        return _let(described(value), lambda e: F.when(e["kind"].isNull(), value).otherwise(
+            F.concat(written(e["written"], e), F.substring(value, F.length(e["written"]) + 1, F.length(value)))))
 
     between = F.split(column, _ANY, -1)
     pieces = F.zip_with(between, F.transform("_found", replaced), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))

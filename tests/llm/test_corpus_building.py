@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from eventide.config import fresh_dir
 from eventide.llm.mixing import mix_sources, poisson_cumulative
 from eventide.llm.packing import byte_pair_encoding, pack_documents, plan_sequences
-from eventide.llm.surrogates import redrawn_entities, replace_personal_data, surrogate
+from eventide.llm.surrogates import GIVEN_NAMES, KNOWN_NAMES, redrawn_entities, replace_personal_data, surrogate
 from eventide.llm.web_archives import arc_records, convert_arc, read_warc
 
 # All personal data below is made up for the tests.
@@ -38,6 +38,21 @@ def test_surrogates_keep_form_identity_and_clean_texts(spark):
     assert (new[4], new[5], new[6]) == (None, "", PRIVATE[-1][1]) and new[None] != "x@y.org"
 
 
+def test_personal_data_is_found_beside_other_digits_and_by_context(spark):
+    # made up: what must go, and what must stay around it
+    cases = [("", "4111 1111 1111 1111", " 12/27"), ("", "4111111111111111", " 123"), ("", "4111 1111 1111 1111", " 123 12/27"),
+             ("", "5500005555555559", "-123"), ("", "378282246310005", " 1234"), ("", "4222222222222", " 123"),
+             ("", "4000000000000000006", "."), ("call ", "555-123-4567", " now"), ("", "555.123.4567", ""), ("", "06 12 34 56 78", ""),
+             ("", "0171 1234567", ","), ("by ", "Jennifer Walsh", "."), ("Dr. ", "Quillon Abara", " came"), ("Mrs ", "Okafor", ","),
+             ("my name is ", "Xanthe Moor", "."), ("меня зовут ", "Ярослава Кнут", ".")]
+    plain = ["on 01.02.2023 12:30", "2023-01-02 10", "ISBN 978-3-16-148410-0", "New York", "4111 1111 1111 1112 12/27", "1 234 567 890"]
+    rows = [(i, "".join(c)) for i, c in enumerate(cases)] + [(100 + i, t) for i, t in enumerate(plain)]
+    new = {r.doc_id: r.text for r in replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    wrong = [(c, new[i]) for i, c in enumerate(cases) if c[1] in new[i] or not (new[i].startswith(c[0]) and new[i].endswith(c[2]))]
+    assert (wrong, [new[100 + i] for i in range(len(plain))]) == ([], plain)
+    assert not {n for k in GIVEN_NAMES for n in GIVEN_NAMES[k]} & {n for k in KNOWN_NAMES for n in KNOWN_NAMES[k]}
+
+
 def test_colliding_surrogates_are_drawn_again(spark):
     entities = spark.range(20).select(F.lit("phone").alias("kind"), F.lpad(F.col("id").cast("string"), 2, "0").alias("value"))
     attempts = redrawn_entities(entities, "key")
