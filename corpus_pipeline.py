@@ -29,9 +29,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of every group of near copies: five-word shingles, 80 percent shared."""
-    groups = jaccard_groups(docs, width=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """Keep one row of every group of near copies: five-word shingles, 80 percent shared.
+
+    It is the one with the smallest ``doc_id``. Ids may be null or repeated, so rows are
+    told apart by numbers of their own.
+    """
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = jaccard_groups(numbered, key="_row", width=5, percent=80).join(numbered.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return numbered.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -61,6 +61,11 @@ def least_overlap(size: int, percent: int) -> int:
     return -(-percent * size // 100)
 
 
+def _content(found: np.ndarray) -> bytes:
+    """A 128-bit hash of a shingle set."""
+    return np.array([found.sum(), (found * found ^ found >> np.uint64(7)).sum()]).tobytes()
+
+
 def _summaries(batches: Iterator[pa.RecordBatch], width: int, percent: int,
                common: tuple[np.ndarray, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Size, content hash and first shingles of every text's set."""
@@ -69,7 +74,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], width: int, percent: int,
         sizes, contents, firsts = [], [], []
         for found in shingle_sets(batch.column(1), width):
             sizes.append(len(found))
-            contents.append(np.array([found.sum(), (found * found ^ found >> np.uint64(7)).sum()]).tobytes())
+            contents.append(_content(found))
             at = np.minimum(np.searchsorted(shingles, found), max(len(shingles) - 1, 0))
             rank = np.where(shingles[at] == found, ranks[at], 0) if len(shingles) else np.zeros(len(found))
             first = found[np.argsort(rank, kind="stable")][: len(found) - least_overlap(len(found), percent) + 1]
@@ -180,12 +185,16 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, width: int, percent: i
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+            contents = pa.array([_content(s.view(np.uint64)) for s in found], pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), contents, pa.array(found, pa.list_(pa.int64()))], ["id", "content", "shingles"])
 
     wanted = clusters.select("id")
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
     members = texts.join(wanted, "id", "left_semi")
-    rows = members.mapInArrow(sets, "id bigint, shingles array<bigint>").dropDuplicates(["id"]).join(dealt, "id")
+    # different texts may share a key, and all of them are searched; those without words link with nothing
+    rows = (members.mapInArrow(sets, "id bigint, content binary, shingles array<bigint>").where(F.size("shingles") > 0)
+            .dropDuplicates(["id", "content"]).drop("content").join(dealt, "id"))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["id"].to_numpy()
@@ -214,7 +223,8 @@ def jaccard_groups(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     # one text for each distinct set
     classes = stage(filled.groupBy("content").agg(F.min(F.struct("id", "n_shingles", "firsts")).alias("least"))
                     .select("content", "least.*"), "shingle-classes")
-    clusters = stage(connected_components(_candidate_links(classes, percent), "a", "b").join(classes.select("id", "n_shingles"), "id"), "shingle-clusters")
+    clusters = stage(connected_components(_candidate_links(classes, percent), "a", "b")
+                     .join(classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id"), "shingle-clusters")
     # described again rather than kept: the first shingles of all documents take much room
     summaries = stage(described.drop("firsts"), "shingle-summaries")
     links = _cluster_links(texts.join(classes.select("id"), "id", "left_semi"), clusters, width, percent)

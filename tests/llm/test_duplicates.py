@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import distinct_documents
 from eventide.llm import embedding_duplicates
 from eventide.llm.components import connected_components
 from eventide.llm.embedding_duplicates import near_duplicate_vectors
@@ -90,6 +91,16 @@ def test_jaccard_groups_match_brute_force(spark):
     assert jaccard_groups(documents.limit(0)).count() == 0
 
 
+def test_every_row_counts_where_ids_are_null_or_repeated(spark):
+    one, two, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(1, one), (1, one), (None, two), (None, two + " end"), (3, other), (3, one + " end"), (4, other + " end"), (None, "alone " * 9)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = distinct_documents(spark, documents, "").collect()
+    assert sorted((r.text[:2], r.doc_id or 0) for r in kept) == [("a0", 1), ("al", 0), ("b0", 0), ("c0", 3)]
+    # a key's texts are one member: 3 is like 1 by one of them and like 4 by the other
+    assert {r.doc_id: r.component_id for r in jaccard_groups(documents.where("doc_id > 0")).collect()} == {1: 1, 3: 1, 4: 1}
+
+
 def test_blocks_of_two_sides_link_only_across():
     same = np.arange(100, dtype=np.uint64)
     assert list(linked_sets([same, same + np.uint64(1)], np.array([0, 0]), 85)) != []
