@@ -20,82 +20,45 @@ from pyspark.sql import functions as F
 BUCKETS = 1 << 16
 SIZES = (3, 4, 5)
 
-# Example URLs: label 1 is to be blocked. Made up in the style of public block lists.
+# Example URLs: label 1 is to be blocked. Made up, from the subjects of public block lists
+# (gambling, medicine, adult, advertising, link spam, credit, prizes, pirated goods) and from everyday sites.
 BLOCKED_EXAMPLES = """
-https://casino-royal.example.com/play
-https://www.online-casino.example.net/en/slots
-http://casino-win.example.org/en/12
-https://m.casino-bonus.example.com/fr/3
-https://poker-stars-bonus.example.net/join
-https://free-bets.example.com/en/41
-http://www.free-bets-now.example.org/de/7
-https://sports-bets.example.net/odds
-https://betting-tips.example.com/today
-https://free-slots.example.net/spin
-https://cheap-pills.example.com/en/450
-http://www.cheap-pills-online.example.net/buy
-https://pills-shop.example.org/es/9
-https://cheap-meds.example.com/order
-https://viagra-cheap.example.net/en/1
-https://spam-farm.example.org/en/728
-http://m.spam-farm.example.com/fr/31
-https://link-farm.example.net/seo
-https://blog.spam-links.example.com/de/5
-https://ads-track.example.com/pixel
-http://m.ads-track.example.net/en/88
-https://www.ads-server.example.org/banner
-https://track-clicks.example.com/redirect
-https://adserver-track.example.net/en/2
-https://xxx-videos.example.com/hot
-https://www.porn-tube.example.net/en/5
-https://adult-cams.example.org/live
-https://free-porn.example.com/es/6
-https://payday-loans.example.com/apply
-https://quick-loans-cheap.example.net/en/8
-https://win-prize.example.org/claim
-https://free-iphone-win.example.com/en/19
-https://replica-watches.example.net/shop
-https://crack-keygen.example.com/download
-https://free-crack.example.org/en/3
-https://torrent-warez.example.net/top
+https://casino-royal.example.com/play https://www.online-casino.example.net/slots https://mobilecasino.example.org/bonus
+https://poker-bonus.example.net/join https://royal-roulette.example.com/tables https://www.jackpot-slots.example.org/spin
+https://sportsbetting.example.net/odds https://betting-tips.example.com/today https://bet-online.example.org/live
+https://blackjack-vip.example.com/register https://www.bingo-jackpot.example.net/tickets https://lotto-winner.example.org/claim
+https://viagra-online.example.net/order https://pills-shop.example.org/buy https://www.cheap-meds.example.com/order
+https://discount-pharmacy.example.net/cart https://diet-pills.example.com/offer https://cialis-store.example.org/checkout
+https://xxx-videos.example.com/hot https://www.porn-tube.example.net/watch https://adult-cams.example.org/live
+https://sexy-chat.example.com/join https://www.adult-dating.example.net/members https://free-porn.example.org/new
+https://adserver.example.com/banner https://www.ads-network.example.org/pixel https://ad-tracker.example.net/click
+https://click-tracking.example.com/redirect https://popup-ads.example.net/show https://tracking-pixel.example.org/collect
+https://link-exchange.example.net/submit https://www.spam-links.example.com/seo https://buy-backlinks.example.org/packages
+https://seo-link-farm.example.com/list https://mass-mailer.example.net/send https://spam-bot.example.org/post
+https://payday-loans.example.com/apply https://www.quick-cash-loans.example.net/now https://bad-credit-loan.example.org/offer
+https://win-prize.example.org/claim https://free-iphone.example.com/winner https://www.free-giftcards.example.net/survey
+https://get-rich-fast.example.com/start https://crypto-doubler.example.net/deposit https://www.work-from-home-cash.example.org/join
+https://replica-watches.example.net/shop https://cheap-handbags.example.com/sale https://www.fake-diploma.example.org/order
+https://crack-keygen.example.com/download https://torrent-warez.example.net/top https://www.free-cracks.example.org/serials
 """.split()
 ALLOWED_EXAMPLES = """
-https://news.example.com/en/2024/city-council
-https://www.weather.example.org/en/17
-http://library.example.net/catalogue/1234
-https://blog.gardening.example.com/en/310
-https://university.example.org/courses/physics
-https://www.cooking.example.net/fr/825
-https://m.travel.example.com/en/25
-https://history.example.org/en/685
-http://theatre.example.com/en/676
-https://therapy.example.net/en/770
-https://blog.another.example.com/en/853/
-http://blog.nothing.example.net/en/960
-https://m.weather.example.com/en/474.html
-https://thirteen.example.com/en/671?utm_source=feed
-https://blog.station.example.org/es/978
-https://www.nation.example.com/de/148.html
-https://mathematics.example.net/de/12
-https://www.then.example.org/fr/55
-https://there.example.net/en/901.html
-https://m.either.example.com/es/77/
-https://ether.example.org/en/3
-http://www.thesis.example.net/de/640
-https://shore.example.com/fr/19/
-https://table.example.org/en/58
-https://blog.northern.example.net/en/210
-https://m.thread.example.org/en/36.html
-https://museum.example.com/collection/42
-https://www.hospital.example.org/en/contact
-https://football-club.example.net/en/results
-https://open-data.example.com/de/tables
-https://city-hall.example.org/fr/services
-https://m.book-club.example.net/es/20
-https://bird-watch.example.com/en/14
-https://www.free-software.example.org/en/download
-https://farm-museum.example.net/de/8
-https://railway-timetable.example.com/en/9
+https://news.example.com/2024/city-council https://www.weather.example.org/forecast https://library.example.net/catalogue/1234
+https://blog.gardening.example.com/roses https://university.example.org/courses/physics https://www.cooking.example.net/recipes/825
+https://travel.example.com/guides/lisbon https://history.example.org/articles/685 https://museum.example.com/collection/42
+https://www.hospital.example.org/contact https://football-club.example.net/results https://open-data.example.com/tables
+https://city-hall.example.org/services https://m.book-club.example.net/reading https://bird-watching.example.com/species
+https://www.free-software.example.org/download https://farm-museum.example.net/visit https://railway.example.com/timetable
+https://www.mathematics.example.org/algebra https://chemistry.example.net/elements https://blog.photography.example.com/lenses
+https://school.example.org/calendar https://www.parliament.example.net/debates https://court.example.com/decisions/77
+https://astronomy.example.org/planets https://m.cinema.example.com/tonight https://www.orchestra.example.net/concerts
+https://bakery.example.com/bread https://architecture.example.org/bridges https://www.dictionary.example.net/words/house
+https://encyclopedia.example.org/entry/river https://blog.knitting.example.net/patterns https://insurance.example.com/claims
+https://www.bank.example.org/branches https://airport.example.net/arrivals https://mail.example.com/help
+https://www.developer.example.org/docs/install https://forum.cycling.example.com/topic/91 https://geology.example.net/minerals
+https://www.charity.example.com/donate https://law-review.example.org/issues/12 https://hotel.example.net/rooms
+https://zoo.example.com/animals https://m.radio.example.org/programme https://www.furniture.example.net/chairs
+https://language-school.example.com/lessons https://health.example.org/advice https://www.economy.example.net/reports/2023
+https://music.example.com/albums https://wiki.example.org/page/main https://www.swimming.example.net/lanes
 """.split()
 
 

@@ -11,7 +11,7 @@ from eventide.llm.fingerprint import fingerprint, likeness
 from eventide.llm.language import predict_language, train_language_model
 from eventide.llm.neighbours import with_next
 from eventide.llm.quality import quality_score, train_quality_model
-from eventide.llm.url_filter import UrlRule, judge_urls, labelled_urls, train_url_model
+from eventide.llm.url_filter import UrlRule, judge_urls, labelled_urls, train_url_model, url_host
 
 WORDS = {"en": "the house with water and this other thing would there".split(),
          "de": "das haus mit wasser und auch nicht über straße werden".split()}
@@ -89,3 +89,11 @@ def test_url_rules_and_classifier(spark):
     assert found[3] == ("notexample.org", "/a/1", "org/", "allow")
     assert found[4][:3] == found[5][:3] == ("", "", None)
     assert found[6][:3] == ("casino.example.org", "", None)
+
+
+def test_url_examples_share_no_site_with_the_pages_to_judge(spark, data_dir):
+    def sites(urls):
+        name = F.regexp_extract(url_host(F.col("url")), r"([^.]+)\.example\.\w+$", 1)
+        return {r[0] for r in urls.select(name).distinct().collect()} - {""}
+
+    assert not sites(labelled_urls(spark)) & sites(spark.read.parquet(f"{data_dir}/sf0.1/pages.parquet"))
