@@ -50,14 +50,28 @@ def _kind(v: Column) -> Column:
             .otherwise(F.lit("number")))
 
 
+def _own_members(raw: Column, field: str) -> Column:
+    """The first object's text without strings and nested values, but with the names of ``field``.
+
+    Escapes go first, so that a string ends at its next quote; nested objects and
+    arrays then go from the inside out.
+    """
+    plain = F.regexp_replace(F.ltrim(raw, F.lit(" \t\r\n")), r"(?s)\\.", "")
+    plain = F.regexp_replace(plain, f'("{field}"[ \\t\\r\\n]*:)|"[^"]*"', "$1")
+    opened = F.regexp_count(plain, F.lit(r"[{\[]"))
+    flat = F.aggregate(F.sequence(F.lit(1), opened), plain,
+                       lambda text, _: F.regexp_replace(text, r"(?<!^)[{\[][^{}\[\]]*[}\]]", "null"))
+    return F.regexp_extract(flat, r"^\{([^{}]*)", 1)
+
+
 def _number_text(raw: Column, field: str, v: Column) -> Column:
     """A number as the message spells it (``1.50``, ``1e3``), which the parsed value no longer shows.
 
-    Of the numbers written after the field's name, the last with the parsed value counts.
+    Only the first object's own members count, and of a repeated field the last.
     """
-    spelled = F.regexp_extract_all(raw, F.lit(f'"{field}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
-    same = F.filter(spelled, lambda n: n.try_cast("double") == F.try_variant_get(v, "$", "double"))
-    return F.coalesce(F.try_element_at(same, F.lit(-1)), v.cast("string"))
+    spelled = F.regexp_extract_all(_own_members(raw, field),
+                                   F.lit(f'"{field}"[ \\t\\r\\n]*:[ \\t\\r\\n]*(-?[0-9][0-9.eE+-]*)'), F.lit(1))
+    return F.coalesce(F.try_element_at(spelled, F.lit(-1)), v.cast("string"))
 
 
 def json_fields(value: Column | str) -> Column:

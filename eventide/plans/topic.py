@@ -21,6 +21,7 @@ from eventide.operators.totals import group_totals
 
 from eventide.sources.tables import TOPIC, epoch_ms, read_table, topic_records
 from eventide.sources.topic import TYPED, topic_transactions, valid_transactions
+from eventide.streaming.strict import UnreadableMessage, first_unreadable
 
 COORDS = ["kafka_partition", "kafka_offset"]
 
@@ -40,16 +41,12 @@ def topic_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_ingest_failfast(spark: SparkSession, base: str) -> DataFrame:
-    """Strict ingest: the job fails at an unreadable record, quoting its raw value.
-
-    The check is the filter itself (true for a valid record, an error
-    otherwise), so no projection or count can skip it.
-    """
+    """Strict ingest: the job fails at the first unreadable record, quoting its raw value, and delivers nothing."""
     t = topic_transactions(spark, base)
-    message = F.concat(F.lit("Unreadable message in partition "), "kafka_partition", F.lit(", offset "), "kafka_offset",
-                       F.lit(": "), F.coalesce("value", F.lit("null")))
-    checked = t.filter(F.when(F.col("ok"), F.lit(True)).otherwise(F.raise_error(message).cast("boolean")))
-    return checked.select(*COORDS, *TYPED)
+    bad = first_unreadable(t)
+    if bad is not None:
+        raise UnreadableMessage(bad)
+    return t.select(*COORDS, *TYPED)
 
 
 def transaction_log_job(spark: SparkSession, base: str) -> DataFrame:

@@ -10,6 +10,7 @@ the output of both runs together equals one uninterrupted run.
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from eventide.functions import text
 from eventide.operators import offsets
 from eventide.operators.lateness import Profile
 from eventide.sources.tables import TOPIC, epoch_ms, read_table, topic_records
+from eventide.sources.topic import TYPED
 from eventide.streaming import jobs
 from eventide.streaming.replay import file_stream, stage_in_order
 from eventide.streaming.windows import read_outputs
@@ -159,6 +161,33 @@ def topic_ingest(spark: SparkSession, base: str) -> DataFrame:
     return read_landed(spark, f"{work}/tables/typed", f"{work}/tables/quarantine")
 
 
+def topic_ingest_failfast_stream(spark: SparkSession, base: str, batches: int = BATCHES_PER_RUN) -> DataFrame:
+    """The strict feed delivered up to its first unreadable record, where the stream fails, also after a restart.
+
+    The stream is started twice from one checkpoint. ``record`` rows are the typed
+    records delivered by both runs together, ``failure`` rows the record at which
+    each run stopped.
+    """
+    from eventide.streaming import strict
+    work = fresh_dir(spark, "strict-ingest")
+    records = topic_records(spark, base, table="strict_topic")
+    files = stage_in_order(records, "record_id", f"{work}/source", batches)
+    for run in (1, 2):
+        stream = file_stream(spark, f"{work}/source", records.schema, files)
+        try:
+            jobs.run_available(jobs.start_strict_ingest_job(stream, f"{work}/out", f"{work}/checkpoint", AVAILABLE_NOW))
+        except StreamingQueryException:
+            # Unreadable records are part of the result; anything else is not.
+            if strict.failures(spark, f"{work}/out").filter(F.col("run") == run).isEmpty():
+                raise
+    typed = strict.delivered(spark, f"{work}/out").select(
+        F.lit("record").alias("kind"), F.lit(None).cast("int").alias("run"), *jobs.COORDS, *TYPED,
+        F.lit(None).cast("string").alias("raw_value"))
+    failed = strict.failures(spark, f"{work}/out").select(F.lit("failure").alias("kind"), "run", *jobs.COORDS,
+                                                          "raw_value")
+    return typed.unionByName(failed, allowMissingColumns=True)
+
+
 def user_totals_merge(spark: SparkSession, base: str) -> DataFrame:
     """Per-user totals table upserted from each micro-batch of the topic; its final version."""
     from eventide.streaming.upsert import TotalsUpsert

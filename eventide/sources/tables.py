@@ -27,8 +27,8 @@ def txn_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def topic_records(spark: SparkSession, base: str, topic: str = TOPIC,
-                  columns: list[str] | None = None) -> DataFrame:
-    """Records of one topic, each (partition, offset) once.
+                  columns: list[str] | None = None, table: str = "txn_topic") -> DataFrame:
+    """Records of one topic, each (partition, offset) once, from a table that holds a feed.
 
     A segment that landed twice gives identical rows, so a hash ``distinct``
     over the selected columns collapses them (its partial step switches
@@ -36,7 +36,7 @@ def topic_records(spark: SparkSession, base: str, topic: str = TOPIC,
     skipped by a filter the scan pushes down.
     """
     cols = columns or ["record_id", "kafka_partition", "kafka_offset", "msg_key", "value", "record_ts"]
-    df = read_table(spark, base, "txn_topic").filter(F.col("topic") == F.lit(topic))
+    df = read_table(spark, base, table).filter(F.col("topic") == F.lit(topic))
     return df.select(*cols).distinct()
 
 

@@ -206,6 +206,13 @@ def start_landing_job(records: DataFrame, root: str, checkpoint: str, trigger: d
             .trigger(**trigger).start())
 
 
+def start_strict_ingest_job(records: DataFrame, root: str, checkpoint: str, trigger: dict):
+    """Typed records up to the first unreadable one, where the stream fails, and fails again when restarted."""
+    from eventide.streaming.strict import StrictIngest
+    return (parsed_records(records).writeStream.foreachBatch(StrictIngest(root))
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
 def start_totals_upsert_job(records: DataFrame, root: str, checkpoint: str, trigger: dict, console: bool = False):
     """Keep the per-user totals table current from each micro-batch of valid records; it has no lines to print."""
     from eventide.streaming.upsert import TotalsUpsert

@@ -14,6 +14,9 @@ CASES = [
     ('{"userId":1.50}', (True, "1.50", 0.0, 0)),
     ('{"x":{"userId":7.0},"userId": 1e3}', (True, "1e3", 0.0, 0)),
     ('{"userId":2.0,"userId":-0.0}', (True, "-0.0", 0.0, 0)),
+    ('{"userId":1.50} {"userId":1.5}', (True, "1.50", 0.0, 0)),
+    ('{"x":{"y":[{"userId":7.0}]},"userId":7.00,"z":{"userId":7}}', (True, "7.00", 0.0, 0)),
+    ('{"note":"\\"userId\\":3.0 {","userId":3.00,"b":"}"} ] "', (True, "3.00", 0.0, 0)),
     ('\n\t{"userId":"a"}', (True, "a", 0.0, 0)),
     ('{"userId":"a","userId":"b"}', (True, "b", 0.0, 0)),
     ('{"userId":"a"} junk', (True, "a", 0.0, 0)),
