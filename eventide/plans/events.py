@@ -12,9 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.config import stage
+from eventide.config import fresh_dir, stage
 from eventide.functions import text
-from eventide.functions.jsonmsg import transaction_json
 from eventide.functions.money import amount_or_zero, cents
 from eventide.functions.timewin import window_start
 from eventide.operators import inactivity, lateness, running
@@ -22,7 +21,9 @@ from eventide.operators.blocks import Scan, keyed_scan
 from eventide.operators.lateness import STANDARD, SCALED, Profile, event_time
 from eventide.operators.totals import group_totals
 from eventide.plans import sqlparts as q
+from eventide.sources.messages import keyed_messages, publish_log, read_log, with_key_position
 from eventide.sources.tables import epoch_ms, read_table, txn_events
+from eventide.sources.topic import TYPED, parse_records
 
 # ---------------------------------------------------------------- windows
 
@@ -409,10 +410,24 @@ TRANSACTION_LOG_SQL = f"SELECT seq, {q.log_line()} AS line FROM txn_events"
 
 
 def json_export(spark: SparkSession, base: str) -> DataFrame:
-    """Transactions as keyed JSON messages (key = user)."""
-    df = txn_events(spark, base)
-    return df.select("seq", F.col("user_id").alias("msg_key"),
-                     transaction_json("txn_id", "user_id", "category", "amount", "event_time_ms").alias("value"))
+    """Transactions published as keyed JSON messages (key = user) to a new message log; what the log then holds."""
+    return _published(spark, base).select("seq", F.col("key").alias("msg_key"), "value")
+
+
+def _published(spark: SparkSession, base: str) -> DataFrame:
+    log = fresh_dir(spark, "message-log")
+    publish_log(keyed_messages(txn_events(spark, base), "seq"), log, "seq")
+    return read_log(spark, log, "seq long")
+
+
+def publish_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    """The stored transactions published as keyed messages and consumed again, with each message's place in its key.
+
+    Shows that nothing is lost or changed on the way and that every user's
+    transactions arrive in their original order.
+    """
+    read = parse_records(with_key_position(_published(spark, base)))
+    return read.select(F.col("key").alias("msg_key"), "key_position", *TYPED)
 
 
 def inject_late_events(spark: SparkSession, base: str, profile: str = "standard",

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventide.config import stage
 from eventide.functions import text
-from eventide.functions.money import amount_or_zero
+from eventide.functions.money import amount_or_zero, cents
 from eventide.operators import inactivity, lateness, offsets, running
 from eventide.operators.lateness import Profile
 from eventide.operators.totals import group_totals
@@ -24,6 +24,10 @@ from eventide.sources.topic import TYPED, topic_transactions, valid_transactions
 from eventide.streaming.strict import UnreadableMessage, first_unreadable
 
 COORDS = ["kafka_partition", "kafka_offset"]
+# The consumer group whose commits carry the savepoints of the running totals.
+TOTALS_GROUP = "user-running-totals"
+# An order value for opening balances, which come before any record.
+BEFORE_ALL_RECORDS = -(1 << 62)
 
 
 def json_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -230,6 +234,44 @@ FROM t LEFT JOIN s USING (kafka_partition)
 WHERE s.start_offset IS NULL OR t.kafka_offset >= s.start_offset"""
 
 
+def savepoint_reconcile(spark: SparkSession, base: str, group_id: str = TOTALS_GROUP) -> DataFrame:
+    """Each savepoint of the running totals against the one before it plus the topic records between the two.
+
+    One row per savepoint (but the first) and user: the count and total the
+    savepoint should hold and does hold. ``count_gap`` is 0 when it is sound and
+    negative when records were lost on the way, so that a restore from it would
+    carry the loss on.
+    """
+    saved = read_table(spark, base, "state_snapshots").dropDuplicates(["snapshot_id", "user_id"]) \
+        .select("snapshot_id", "user_id", F.col("txn_count").cast("long").alias("txn_count"), "amount_total")
+    savepoints = saved.select("snapshot_id").distinct()
+    commits = read_table(spark, base, "source_offsets").filter(
+        (F.col("group_id") == F.lit(group_id)) & F.col("snapshot_id").isNotNull() & (F.col("topic") == F.lit(TOPIC)))
+    positions = offsets.latest_commits(commits, ["snapshot_id", "kafka_partition"])
+    records = valid_transactions(spark, base, columns=[*COORDS, "record_id", "user_id", "amount"], landed=False)
+    between = offsets.between_savepoints(records, positions, savepoints).select(
+        "snapshot_id", "user_id", "record_id", F.lit(1).cast("long").alias("_n"),
+        amount_or_zero("amount").alias("_amount"))
+
+    # A savepoint counts twice: as what it holds, and as the opening balance of the next one.
+    first = F.lit(BEFORE_ALL_RECORDS).cast("long").alias("record_id")
+    following = savepoints.select(F.col("snapshot_id").alias("_of"),
+                                  F.lead("snapshot_id").over(Window.orderBy("snapshot_id")).alias("snapshot_id")) \
+        .where("snapshot_id is not null")
+    opening = saved.withColumnRenamed("snapshot_id", "_of").join(F.broadcast(following), "_of") \
+        .select("snapshot_id", "user_id", first, F.col("txn_count").alias("_n"), F.col("amount_total").alias("_amount"))
+    actual = saved.join(F.broadcast(following), "snapshot_id", "left_semi") \
+        .select("snapshot_id", "user_id", first, F.lit(0).cast("long").alias("_n"), F.lit(0.0).alias("_amount"),
+                F.col("txn_count").alias("_count"), F.col("amount_total").alias("_total"))
+    parts = stage(between.unionByName(opening).unionByName(actual, allowMissingColumns=True), "savepoint-parts")
+    both = group_totals(parts, ["snapshot_id", "user_id"], "_amount", "record_id", "_rows", "expected_total",
+                        [F.sum("_n").alias("expected_count"), F.coalesce(F.max("_count"), F.lit(0)).alias("actual_count"),
+                         cents(F.coalesce(F.max("_total"), F.lit(0.0))).alias("actual_total")])
+    return both.select("snapshot_id", "user_id", "expected_count", "actual_count",
+                       (F.col("actual_count") - F.col("expected_count")).alias("count_gap"),
+                       "expected_total", "actual_total")
+
+
 def running_totals_from_snapshot(spark: SparkSession, base: str, snapshot_id: int = 2) -> DataFrame:
     """Job 3 started from a savepoint: opening balances plus the topic from its offsets."""
     snaps = read_table(spark, base, "state_snapshots").filter(F.col("snapshot_id") == F.lit(snapshot_id))

@@ -76,17 +76,17 @@ def category_summary_restart(spark: SparkSession, base: str, stop_ms: int | None
     """Job 2 stopped and resumed: every closed window exactly once."""
     def start(*stream, console):
         return jobs.start_window_job(*stream, Profile(10_000, 5_000, 0), False, console)
-    return _summary_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
+    return summary_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
 
 
-def _summary_rows(out: DataFrame) -> DataFrame:
+def summary_rows(out: DataFrame) -> DataFrame:
     end = F.col("window_start_ms") + F.lit(10_000)
     return out.select("window_start_ms", end.alias("window_end_ms"), F.col("key").alias("category"),
                       "txn_count", "total",
                       text.summary_line("window_start_ms", end, "key", "txn_count", "total").alias("line"))
 
 
-def _audit_rows(out: DataFrame) -> DataFrame:
+def audit_rows(out: DataFrame) -> DataFrame:
     end = F.col("window_start_ms") + F.lit(10_000)
     panes = out.filter(F.col("kind") == "pane").select(
         F.lit("ontime").alias("output"), "window_start_ms", F.col("key").alias("category"), "txn_count",
@@ -104,7 +104,7 @@ def late_data_audit_restart(spark: SparkSession, base: str, stop_ms: int | None
     """Job 4 stopped and resumed: panes and late records without repeats or losses."""
     def start(*stream, console):
         return jobs.start_window_job(*stream, Profile(10_000, 5_000, 5_000), True, console)
-    return _audit_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
+    return audit_rows(read_outputs(spark, run_with_restart(spark, base, start, stop_ms)))
 
 
 def transaction_log_job(spark: SparkSession, base: str) -> DataFrame:
@@ -124,14 +124,14 @@ def category_summary_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 2 as a checkpointed stream: each closed window once."""
     def start(*stream, console):
         return jobs.start_window_job(*stream, Profile(10_000, 5_000, 0), False, console)
-    return _summary_rows(read_outputs(spark, run_with_restart(spark, base, start, restart=False)))
+    return summary_rows(read_outputs(spark, run_with_restart(spark, base, start, restart=False)))
 
 
 def late_data_audit_job(spark: SparkSession, base: str) -> DataFrame:
     """Job 4 as a checkpointed stream: panes to one output, too-late records to another."""
     def start(*stream, console):
         return jobs.start_window_job(*stream, Profile(10_000, 5_000, 5_000), True, console)
-    return _audit_rows(read_outputs(spark, run_with_restart(spark, base, start, restart=False)))
+    return audit_rows(read_outputs(spark, run_with_restart(spark, base, start, restart=False)))
 
 
 def inactivity_monitor_job(spark: SparkSession, base: str) -> DataFrame:

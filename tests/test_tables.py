@@ -24,7 +24,7 @@ CHECKED = [
     (events, "report_lines"), (topic, "consumer_lag"), (topic, "replay_from_offsets"),
     (topic, "stream_replay"), (outputs, "pane_lines_final"), (events, "resent_transactions"),
     (topic, "offset_rewinds"), (outputs, "sink_lines_parse"),
-    (outputs, "late_lines_parse"), (outputs, "late_repair"), (streams, "text_sink_roundtrip"),
+    (outputs, "late_lines_parse"), (outputs, "late_repair"), (outputs, "totals_continuity_audit"), (streams, "text_sink_roundtrip"),
     (streams, "window_summary_stream"), (streams, "running_totals_stream"), (streams, "window_panes_stream"),
 ]
 
