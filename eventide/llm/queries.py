@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.config import fresh_dir
 from eventide.llm.embedding_duplicates import near_duplicate_vectors
 from eventide.llm.fingerprint import fingerprint, likeness
 from eventide.llm.jaccard_join import jaccard_groups
 from eventide.llm.language import predict_language, train_language_model
+from eventide.llm.merkle import folded, leaf_digest, write_manifest
 from eventide.llm.mixing import mix_sources
 from eventide.llm.neighbours import with_next
 from eventide.llm.packing import pack_documents
@@ -104,3 +106,23 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents resampled so that all sources weigh the same, in shuffled order."""
     return mix_sources(_table(spark, base, "documents"))
+
+
+def proven_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document checked against the manifest of all documents by its own proof.
+
+    Half of them are presented without their line breaks, which must show.
+    """
+    documents = _table(spark, base, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))) \
+        .otherwise(F.col("text"))
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaves = documents.select("doc_id", "source", leaf_digest(*fields, "text").alias("leaf"),
+                              leaf_digest(*fields, altered).alias("presented"))
+    manifest = write_manifest(leaves, fresh_dir(spark, "manifest"), group="source", key="doc_id", digest="leaf")
+    siblings = F.transform("proof", lambda s: F.concat(s["before"], s["after"]))
+    checked = manifest.proofs(spark).select(
+        "doc_id", "leaf", "subroot", F.lit(manifest.root).alias("root"),
+        F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
+        folded("presented", "proof").alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
