@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from eventide.config import fresh_dir
 from eventide.llm.embedding_duplicates import near_duplicate_vectors
 from eventide.llm.fingerprint import fingerprint, likeness
+from eventide.llm.hard_negatives import hard_negatives
 from eventide.llm.jaccard_join import jaccard_groups
 from eventide.llm.language import predict_language, train_language_model
 from eventide.llm.merkle import folded, leaf_digest, write_manifest
@@ -126,3 +127,16 @@ def proven_documents(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"),
         folded("presented", "proof").alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, among vectors of which a seventh is labelled anew.
+
+    Components are taken in steps of 1/256, so that scores are whole numbers.
+    """
+    vectors = _table(spark, base, "embeddings").where(
+        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    return hard_negatives(vectors.select("vec_id", label.alias("label"), steps.alias("embedding")),
+                          F.col("vec_id") % 100 == 0)
