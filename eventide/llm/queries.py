@@ -18,6 +18,7 @@ from eventide.llm.mixing import mix_sources
 from eventide.llm.neighbours import with_next
 from eventide.llm.packing import pack_documents
 from eventide.llm.quality import quality_score, train_quality_model
+from eventide.llm.recurrent_model import score_texts, train_recurrent_model
 from eventide.llm.surrogates import replace_personal_data
 from eventide.llm.url_filter import UrlRule, judge_urls, labelled_urls, train_url_model
 
@@ -140,3 +141,13 @@ def mined_negatives(spark: SparkSession, base: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     return hard_negatives(vectors.select("vec_id", label.alias("label"), steps.alias("embedding")),
                           F.col("vec_id") % 100 == 0)
+
+
+def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """How probable every document's text is to a language model that learned from six sevenths of them."""
+    held = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    documents = _table(spark, base, "documents")
+    model = train_recurrent_model(documents.where(~held))
+    scores = score_texts(documents.select("doc_id", held.alias("held_out"), "text"), model)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+                         "base_score", "score")
