@@ -92,7 +92,8 @@ class Scan:
 
     ``inclusive`` scans cover rows up to and including the current one, rows
     with an equal order value counted one after the other; exclusive scans
-    cover rows with a strictly smaller order value only.
+    cover rows with a strictly smaller order value only, or with tiebreaks
+    every row before the current one.
     """
 
     name: str
@@ -145,7 +146,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     """Add running aggregates per key in ``order``, spread over blocks.
 
     Keys compare by exact value and NULL forms its own group. ``tiebreak``
-    columns order rows that share an order value (for inclusive scans).
+    columns order rows that share an order value.
     """
     layout = layout or plan_blocks(df, order, rows_per_block)
     data = with_blocks(df, order, layout)
@@ -186,6 +187,8 @@ def keyed_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
     for i, s in enumerate(scans):
         if s.inclusive:
             frame = by_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        elif tiebreak:
+            frame = by_block.rowsBetween(Window.unboundedPreceding, -1)
         else:
             frame = Window.partitionBy(*parts).orderBy(F.col(order)) \
                 .rangeBetween(Window.unboundedPreceding, -1)

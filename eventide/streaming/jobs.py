@@ -36,6 +36,15 @@ def parsed_records(records: DataFrame) -> DataFrame:
     return parse_records(records.withColumn("arrival_ms", arrival))
 
 
+def arrival_order(records: DataFrame) -> list[str]:
+    """The columns that order records by arrival.
+
+    Stored feeds number their records over all partitions. A live topic has the broker's
+    time, and in one millisecond the order of each partition.
+    """
+    return ["record_id"] if "record_id" in records.columns else ["arrival_ms", *COORDS]
+
+
 def print_lines(lines: DataFrame) -> None:
     """Print the ``line`` column to the standard output of the tasks that hold it (an executor's log)."""
     def show(rows):
@@ -111,8 +120,10 @@ def start_running_totals_job(records: DataFrame, root: str, checkpoint: str, tri
                              console: bool = False):
     """Job 3 as a stream: per valid record, the user's running count and total; invalid ones quarantined."""
     parsed = parsed_records(records)
-    valid = parsed.filter(F.col("ok")).select(*COORDS, "record_id", "arrival_ms", "user_id", "amount")
-    totals = running_totals_stream(valid, "user_id", "record_id", "amount", [*COORDS, "record_id", "arrival_ms"])
+    order = arrival_order(parsed)
+    kept = list(dict.fromkeys([*COORDS, *order, "arrival_ms"]))
+    valid = parsed.filter(F.col("ok")).select(*kept, "user_id", "amount")
+    totals = running_totals_stream(valid, "user_id", order, "amount", kept)
     lines = totals.withColumn("line", text.running_line("user_id", "running_count", "running_total")) \
         .withColumn("bucket", text.hour_bucket("arrival_ms"))
     rejected = parsed.filter(~F.col("ok")).select(*COORDS, "arrival_ms", F.col("value").alias("raw_value"))
@@ -156,10 +167,12 @@ def start_window_job(records: DataFrame, root: str, checkpoint: str, trigger: di
     folders (``lines/batch=<id>/output=<summary|ontime|late>/bucket=<hour>``).
     """
     parsed = parsed_records(records)
-    engine = WindowEngine(root, profile, "category", "record_id", panes=panes,
+    order = arrival_order(parsed)
+    engine = WindowEngine(root, profile, "category", order, panes=panes,
                           late_columns=[*COORDS, "user_id", "amount", "event_time_ms", "arrival_ms"],
                           render=window_lines(profile, panes))
-    handler = Quarantining(root, engine, [*COORDS, "record_id", "arrival_ms", *TYPED], f"{root}/lines", console)
+    columns = list(dict.fromkeys([*COORDS, *order, "arrival_ms", *TYPED]))
+    handler = Quarantining(root, engine, columns, f"{root}/lines", console)
     return (parsed.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
@@ -190,8 +203,10 @@ def start_inactivity_job(records: DataFrame, root: str, checkpoint: str, trigger
     """Job 5 as a stream: activity rows and inactivity alerts on the arrival clock; invalid records quarantined."""
     from eventide.streaming.inactivity import InactivityEngine
     parsed = parsed_records(records)
-    engine = InactivityEngine(root, timeout_ms, "record_id")
-    handler = Quarantining(root, engine, ["record_id", "arrival_ms", "user_id", "amount"], f"{root}/lines/monitor",
+    order = arrival_order(parsed)
+    engine = InactivityEngine(root, timeout_ms, order)
+    columns = list(dict.fromkeys([*order, "arrival_ms", "user_id", "amount"]))
+    handler = Quarantining(root, engine, columns, f"{root}/lines/monitor",
                            console)
     return (parsed.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
@@ -209,15 +224,18 @@ def start_landing_job(records: DataFrame, root: str, checkpoint: str, trigger: d
 def start_strict_ingest_job(records: DataFrame, root: str, checkpoint: str, trigger: dict):
     """Typed records up to the first unreadable one, where the stream fails, and fails again when restarted."""
     from eventide.streaming.strict import StrictIngest
-    return (parsed_records(records).writeStream.foreachBatch(StrictIngest(root))
+    parsed = parsed_records(records)
+    return (parsed.writeStream.foreachBatch(StrictIngest(root, (arrival_order(parsed)[0], *COORDS)))
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
 def start_totals_upsert_job(records: DataFrame, root: str, checkpoint: str, trigger: dict, console: bool = False):
     """Keep the per-user totals table current from each micro-batch of valid records; it has no lines to print."""
     from eventide.streaming.upsert import TotalsUpsert
-    valid = parsed_records(records).filter(F.col("ok")).select("record_id", "user_id", "amount", "arrival_ms")
-    return (valid.writeStream.foreachBatch(TotalsUpsert(f"{root}/totals")).option("checkpointLocation", checkpoint)
+    parsed = parsed_records(records)
+    order = arrival_order(parsed)
+    valid = parsed.filter(F.col("ok")).select(*dict.fromkeys([*order, "user_id", "amount", "arrival_ms"]))
+    return (valid.writeStream.foreachBatch(TotalsUpsert(f"{root}/totals", order=order)).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())
 
 

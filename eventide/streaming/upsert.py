@@ -23,8 +23,9 @@ TABLE_SCHEMA = "user_id string, txn_count long, amount_sum double, last_arrival_
 class TotalsUpsert:
     """``foreachBatch`` handler maintaining the per-user totals table under ``root``."""
 
-    def __init__(self, root: str, key: str = "user_id", order: str = "record_id"):
-        self.root, self.key, self.order = root.rstrip("/"), key, order
+    def __init__(self, root: str, key: str = "user_id", order: str | list[str] = "record_id"):
+        self.root, self.key = root.rstrip("/"), key
+        self.order = [order] if isinstance(order, str) else order
 
     def _version(self, spark, before: int | None = None) -> DataFrame:
         done = [b for b in _committed_batches(spark, self.root) if before is None or b < before]
@@ -35,15 +36,14 @@ class TotalsUpsert:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         table = self._version(spark, batch_id)
-        seeds = table.select(F.col("user_id"), F.lit(None).cast("long").alias("_o"),
-                             F.col("txn_count").alias("_n"), F.col("amount_sum").alias("_amt"),
+        seeds = table.select(F.col("user_id"), F.col("txn_count").alias("_n"), F.col("amount_sum").alias("_amt"),
                              F.col("last_arrival_ms").alias("_a"), F.lit(True).alias("_seed"))
-        rows = batch.select(F.col(self.key).alias("user_id"), F.col(self.order).cast("long").alias("_o"),
+        rows = batch.select(F.col(self.key).alias("user_id"), F.struct(*self.order).alias("_o"),
                             F.lit(1).cast("long").alias("_n"), amount_or_zero("amount").alias("_amt"),
                             F.col("arrival_ms").alias("_a"), F.lit(False).alias("_seed"))
         w = Window.partitionBy("user_id").orderBy(F.col("_seed").desc(), "_o")
         run = w.rowsBetween(Window.unboundedPreceding, 0)
-        folded = (seeds.unionByName(rows)
+        folded = (rows.unionByName(seeds, allowMissingColumns=True)
                   .withColumn("txn_count", F.sum("_n").over(run))
                   .withColumn("amount_sum", F.sum("_amt").over(run))
                   .withColumn("last_arrival_ms", F.max("_a").over(run))

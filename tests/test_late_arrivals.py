@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from eventide.config import fresh_dir
 from eventide.operators.inactivity import inactivity_alerts
+from eventide.operators.lateness import Profile
 from eventide.plans.streams import stream_replay
 from eventide.streaming import jobs
 from eventide.streaming.replay import file_stream, run_to_end
+from eventide.streaming.windows import read_outputs
 
 TOPIC_TYPES = ("record_id long, topic string, kafka_partition int, kafka_offset long, msg_key string, "
                "value string, record_ts timestamp_ntz")
@@ -44,3 +46,37 @@ def test_alerts_follow_the_arrival_clock(spark):
     for per_block in (1, 100):
         alerts = inactivity_alerts(rows, rows_per_block=per_block).orderBy("alert_ms").select(F.col("alert_ms")).collect()
         assert [r.alert_ms for r in alerts] == [40_000, 80_000, 115_000]
+
+
+def _run_live(spark, records, start):
+    """Run a job over records as a topic delivers them, in two micro-batches, and return its output folder."""
+    work = fresh_dir(spark, "live")
+    for half in ("kafka_offset < 3000", "kafka_offset >= 3000"):
+        records.where(half).coalesce(1).write.mode("append").parquet(f"{work}/source")
+    stream = file_stream(spark, f"{work}/source", records.schema)
+    run_to_end(start(stream, f"{work}/out", f"{work}/checkpoint", {"availableNow": True}))
+    return f"{work}/out"
+
+
+def test_records_of_one_millisecond_keep_their_order(spark):
+    # Made up for the test: 5,000 records of two partitions at once; some are late for those just before them.
+    value = F.format_string('{"txnId":"t","userId":"u%d","category":"c","amount":%d.25,"eventTime":%d}',
+                            F.col("id") % 2, F.col("id") % 11,
+                            F.col("id") * 20 + 1_000_000 - F.when(F.col("id") % 7 == 3, F.lit(19_000)).otherwise(F.lit(0)))
+    live = spark.range(5000).select(
+        (F.col("id") % 2).cast("int").alias("kafka_partition"), F.col("id").alias("kafka_offset"), value.alias("value"),
+        F.timestamp_millis(F.lit(1_778_500_800_000)).alias("record_ts")).orderBy(F.xxhash64("kafka_offset"))
+    # The same records, numbered in the order that they must have.
+    batch, place = F.floor(F.col("kafka_offset") / 3000), F.col("kafka_partition") * 10_000 + F.col("kafka_offset")
+    stored = live.withColumn("record_id", batch * 100_000 + place)
+
+    def windows(*stream):
+        return jobs.start_window_job(*stream, Profile(10_000, 5_000, 5_000), True)
+    totals = [jobs.read_sink(spark, _run_live(spark, r, jobs.start_running_totals_job), "rows").collect() for r in (live, stored)]
+    got, expected = ({(r.kafka_offset, r.running_count, r.running_total) for r in rows} for rows in totals)
+    assert got == expected and {(o, n) for o, n, _t in got} == {(o, o // 2 + 1) for o in range(5000)}
+    panes = [read_outputs(spark, _run_live(spark, r, windows)).drop("order_value").collect() for r in (live, stored)]
+    assert sorted(map(str, panes[0])) == sorted(map(str, panes[1])) and {r.kind for r in panes[0]} == {"pane", "late"}
+    for start, result in ((jobs.start_totals_upsert_job, "totals/batch=1"), (jobs.start_inactivity_job, "out")):
+        assert len({str(sorted(map(str, spark.read.parquet(f"{_run_live(spark, r, start)}/{result}").collect())))
+                    for r in (live, stored)}) == 1
