@@ -12,6 +12,7 @@ compared again, and no table of all pairs arises.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from eventide.config import stage
 from eventide.llm.components import connected_components
 from eventide.llm.shingles import shingle_sets
 
-# So many of the most repeated shingles are known to all tasks. Any order of the
+# At most so many of the most repeated shingles are known to all tasks. Any order of the
 # shingles gives the same links; this one keeps common passages out of the search.
 COMMON_SHINGLES = 500_000
 # Shingles of a cluster's texts held in one task; larger clusters are compared block by block.
@@ -50,7 +51,16 @@ def _common_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarr
     """The most repeated shingles in ascending order, and their ranks, the commonest last."""
     counted = (texts.mapInArrow(lambda b: _repeated(b, width), "shingle bigint, texts bigint")
                .groupBy("shingle").agg(F.sum("texts").alias("texts"))
-               .orderBy(F.desc("texts"), "shingle").limit(COMMON_SHINGLES).toPandas())
+               .withColumn("band", F.floor(F.log2("texts") * 16)))
+    # A few hundred numbers tell how many bands, from the commonest on, may be collected.
+    counted, held, least = stage(counted, "repeated-shingles"), 0, math.inf
+    for band in counted.groupBy("band").count().orderBy(F.desc("band")).collect():
+        held += band["count"]
+        if held > COMMON_SHINGLES:
+            break
+        least = float(band["band"])
+    counted = counted.where(F.col("band") >= least).select("shingle", "texts").toPandas() \
+        .sort_values(["texts", "shingle"], ascending=[False, True], ignore_index=True)
     common = counted["shingle"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(common)
     return common[order], len(common) - order

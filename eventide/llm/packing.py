@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import bisect
 import json
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
-from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,9 @@ from pyspark.sql import functions as F
 from eventide.config import stage
 
 # How byte-level tokenizers split a text before merging.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++\z|\s+(?!\S)|\s"""
+# Runs of white space too long for the pattern's engine to step back from.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
 
 
 def byte_pair_encoding(tokenizer: str) -> tiktoken.Encoding:
@@ -50,6 +52,17 @@ def byte_pair_encoding(tokenizer: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoded(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text in which added tokens may be spelled out.
+
+    A long gap before a word is encoded without its last character, which belongs to the word.
+    """
+    added = tuple(encoding.special_tokens_set)
+    edges = [0, *(gap.end() - 1 for gap in LONG_GAP.finditer(text)
+                  if gap.end() < len(text) and not text.startswith(added, gap.end())), len(text)]
+    return [i for a, b in zip(edges, edges[1:]) for i in encoding.encode(text[a:b], allowed_special="all")]
+
+
 def token_pieces(text: Column, tokenizer: str, end_id: int, length: int) -> Column:
     """Each whole text's tokens, ended by ``end_id``, as an array of pieces.
 
@@ -64,11 +77,11 @@ def token_pieces(text: Column, tokenizer: str, end_id: int, length: int) -> Colu
 
     @F.arrow_udf(kind)
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = partial(byte_pair_encoding(tokenizer).encode, allowed_special="all")
+        encoding = byte_pair_encoding(tokenizer)
         for texts in batches:
             offsets, rows = [0], []
             for text in texts:
-                ids = array("I", [*encode(text.as_py() or ""), end_id]).tobytes()
+                ids = array("I", [*encoded(encoding, text.as_py() or ""), end_id]).tobytes()
                 first = (len(ids) - 1) % step + 1
                 edges = [0, *range(first, len(ids) + 1, step)]
                 rows += [(i, a // 4, (b - a) // 4, zlib.crc32(ids[a:b]))

@@ -24,6 +24,8 @@ from eventide.llm.buffers import text_buffers
 
 BLOCK_BYTES = 2048
 LEVEL = 6
+# Length of the passages that a text gives to a dictionary.
+PASSAGE_BYTES = 200
 
 
 @dataclass(frozen=True)
@@ -102,13 +104,16 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, *, key: str = "
 
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
-    """An equal passage of every text, up to ``size`` bytes in all."""
+    """An equal share of every text, up to ``size`` bytes in all, in passages spread over the whole text."""
     passage = size // max(len(texts), 1) + 1
     spare, parts = 0, []
     for text in sorted(texts, key=len):
-        part = text[: passage + spare]
-        spare += passage - len(part)
-        parts.append(part)
+        wanted = min(passage + spare, len(text))
+        count = -(-wanted // PASSAGE_BYTES)
+        each = wanted // max(count, 1)
+        starts = [i * (len(text) - each) // max(count - 1, 1) for i in range(count)]
+        parts += [text[a : a + each] for a in starts]
+        spare += passage - wanted
     return b"\n".join(parts)[:size]
 
 

@@ -100,7 +100,7 @@ def judged_urls(spark: SparkSession, base: str) -> DataFrame:
 def quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """How likely every document is of good quality, and whether it passes at 0.7."""
     documents = _table(spark, base, "documents")
-    model = train_quality_model(documents.where(~held_out()), _table(spark, base, "labels"))
+    model = train_quality_model(documents.where(~held_out()), _table(spark, base, "labels").where(~held_out()))
     return (documents.select("doc_id", held_out().alias("held_out"), quality_score(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
 

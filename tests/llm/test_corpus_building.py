@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from eventide.config import fresh_dir
 from eventide.llm.mixing import mix_sources, poisson_cumulative
-from eventide.llm.packing import byte_pair_encoding, pack_documents, plan_sequences
+from eventide.llm.packing import byte_pair_encoding, encoded, pack_documents, plan_sequences
 from eventide.llm.surrogates import GIVEN_NAMES, KNOWN_NAMES, redrawn_entities, replace_personal_data, surrogate
 from eventide.llm.web_archives import arc_records, convert_arc, read_warc
 
@@ -98,6 +98,9 @@ def test_packed_tokens_are_those_of_the_tokenizer(spark):
     for _ in range(300):
         text = "".join(rng.choices([*" \n\t\x1c\x85\xa0ab1'!é日", "<|endoftext|>"], k=30))
         assert fast.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+    # Gaps longer than the split pattern can step back from.
+    for text in ("a" + " " * 1_000_000 + "b", "\n" * 1_100_000 + "<|endoftext|>b", " " * 1_100_000):
+        assert encoded(fast, text) == tokenizer.encode(text, add_special_tokens=False).ids
     rows = [(1, "word " * 5000), (2, None), (2, ""), (None, "a b"), (3, "long text " * 20), (4, "a<|endoftext|> b")]
     found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()
     long = sorted((r.piece, r.start, r.length) for r in found if r.doc_id == 1)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventide.config import fresh_dir
 from eventide.llm.fingerprint import fingerprint, likeness
 from eventide.llm.language import predict_language, train_language_model
 from eventide.llm.neighbours import with_next
 from eventide.llm.quality import quality_score, train_quality_model
+from eventide.llm.queries import quality_scores
 from eventide.llm.url_filter import UrlRule, judge_urls, labelled_urls, train_url_model, url_host
 
 WORDS = {"en": "the house with water and this other thing would there".split(),
@@ -57,6 +60,19 @@ def test_quality_tells_junk_from_prose(spark, texts):
     assert scores[3] == scores[4] and 0 <= scores[3] <= 1
 
 
+def test_held_out_labels_change_no_score(spark, texts):
+    rows = [(i, ("### $$$ " if i % 3 == 0 else " ").join(_text("en", i).split())) for i in range(200)]
+    scores = []
+    for wrong in (False, True):
+        folder = fresh_dir(spark, "labelled")
+        spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(i, int(i % 3 > 0) ^ int(wrong and zlib.crc32(str(i).encode()) % 4 == 2)) for i, _t in rows],
+                              "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+        scores.append({r.doc_id: (r.held_out, r.score, r.predicted) for r in quality_scores(spark, folder).collect()})
+    assert scores[0] == scores[1] and {h for h, _s, _p in scores[0].values()} == {True, False}
+    assert sum(p == (i % 3 > 0) for i, (_h, _s, p) in scores[0].items()) > 190
+
+
 def test_fingerprints_follow_edits(spark):
     rng = random.Random(4)
     text = " ".join("".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(1500))
