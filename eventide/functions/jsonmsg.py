@@ -158,3 +158,30 @@ def transaction_json(txn_id, user_id, category, amount, event_time) -> Column:
         F.lit(',"amount":'), amount_json,
         F.lit(',"eventTime":'), F.coalesce(c(event_time).cast("long"), F.lit(0)).cast("string"),
         F.lit("}"))
+
+
+def mended_message(value: Column | str) -> Column:
+    """A message in standard JSON where its producer wrote a known variant of it.
+
+    Names and strings in single quotes (``\\'`` within them being a single quote) get
+    double quotes, a bare ``NaN`` as ``amount`` becomes text, and an array that holds just
+    one object gives way to that object. Everything else stays as it is.
+    """
+    raw = F.col(value) if isinstance(value, str) else value
+    inside = r"[^{q}\\]*+(?:\\.[^{q}\\]*+)*+"
+    strings = "|".join(q + inside.format(q=q) + q for q in "\"'")
+    tokens = F.regexp_extract_all(raw, F.lit(f"(?s){strings}|[^\"']+|[\"']"), F.lit(0))
+
+    def requoted(token: Column) -> Column:
+        parts = F.regexp_extract_all(token.substr(F.lit(2), F.length(token) - 2), F.lit(r'(?s)\\.|[^\\"]+|"'), F.lit(0))
+        plain = F.transform(parts, lambda p: F.when(p == "\\'", F.lit("'")).when(p == '"', F.lit('\\"')).otherwise(p))
+        return F.concat(F.lit('"'), F.array_join(plain, ""), F.lit('"'))
+
+    quoted = F.array_join(F.transform(tokens, lambda t: F.when(t.startswith("'") & (F.length(t) > 1), requoted(t))
+                                      .otherwise(t)), "")
+    space = r"[ \t\r\n]*"
+    numbers = F.regexp_replace(quoted, f'("amount"{space}:{space})NaN(?={space}[,}}])', '$1"NaN"')
+    items = F.from_json(numbers, "array<variant>", _OPTIONS)
+    single = numbers.rlike(rf"^{space}\[") & (F.size(items) == 1) & F.schema_of_variant(items[0]).startswith("OBJECT")
+    # Text after the object is ignored, so the closing bracket may stay.
+    return F.when(single, F.regexp_replace(numbers, rf"^{space}\[", "")).otherwise(numbers)

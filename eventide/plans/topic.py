@@ -12,15 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventide.config import stage
+from eventide.config import fresh_dir, stage
 from eventide.functions import text
+from eventide.functions.jsonmsg import mended_message
 from eventide.functions.money import amount_or_zero, cents
 from eventide.operators import inactivity, lateness, offsets, running
+from eventide.operators.blocks import Scan, keyed_scan
 from eventide.operators.lateness import Profile
 from eventide.operators.totals import group_totals
 
 from eventide.sources.tables import TOPIC, epoch_ms, read_table, topic_records
-from eventide.sources.topic import TYPED, topic_transactions, valid_transactions
+from eventide.sources.topic import TYPED, parse_records, topic_transactions, valid_transactions
+from eventide.streaming.commits import path_exists
 from eventide.streaming.strict import UnreadableMessage, first_unreadable
 
 COORDS = ["kafka_partition", "kafka_offset"]
@@ -28,6 +31,8 @@ COORDS = ["kafka_partition", "kafka_offset"]
 TOTALS_GROUP = "user-running-totals"
 # An order value for opening balances, which come before any record.
 BEFORE_ALL_RECORDS = -(1 << 62)
+# A commit time for offsets that no commit has passed.
+NEVER = 1 << 62
 
 
 def json_ingest(spark: SparkSession, base: str) -> DataFrame:
@@ -234,6 +239,82 @@ FROM t LEFT JOIN s USING (kafka_partition)
 WHERE s.start_offset IS NULL OR t.kafka_offset >= s.start_offset"""
 
 
+def commit_delay_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Per consumer group and arrival hour, how long records waited for a commit past them, and how many still do.
+
+    A group has processed a record once it first commits a later position. Only commits
+    that reach further than all before them matter, and these cut a partition's
+    offsets into ranges with one commit time each. The ranges are merged into the
+    order of the offsets, so no record is compared with every commit.
+    """
+    commits = read_table(spark, base, "source_offsets")
+    groups = [r.group_id for r in commits.select("group_id").distinct().collect()]
+    by_time = Window.partitionBy("group_id", "kafka_partition").orderBy("_at", "next_offset")
+    reached = F.max("next_offset").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    steps = commits.where(F.col("topic") == TOPIC).withColumn("_at", epoch_ms(commits, "committed_at")) \
+        .withColumn("_from", reached).where("_from is null or next_offset > _from")
+    first = F.coalesce("_from", F.lit(BEFORE_ALL_RECORDS))
+    ends = steps.groupBy("group_id", "kafka_partition").agg(F.max("next_offset").alias("kafka_offset"))
+    marks = steps.select("group_id", "kafka_partition", first.alias("kafka_offset"), F.col("_at").alias("_done")) \
+        .unionByName(ends.withColumn("_done", F.lit(NEVER).cast("long"))).withColumn("_record", F.lit(0))
+
+    records = topic_records(spark, base, columns=[*COORDS, "record_ts"])
+    records = records.select(*COORDS, epoch_ms(records, "record_ts").alias("arrival_ms"),
+                             F.explode(F.array(*map(F.lit, groups))).alias("group_id")).withColumn("_record", F.lit(1))
+    scanned = keyed_scan(records.unionByName(marks, allowMissingColumns=True), ["group_id", "kafka_partition"],
+                         "kafka_offset", [Scan("_commit", F.col("_done"), "max")], tiebreak=["_record"])
+    delay = F.when(F.col("_commit") < NEVER, F.col("_commit") - F.col("arrival_ms"))
+    hour = F.col("arrival_ms") - F.pmod("arrival_ms", F.lit(3_600_000))
+    waits = scanned.where("_record = 1").select("group_id", hour.alias("hour_start_ms"), delay.alias("_delay"))
+    return waits.groupBy("group_id", "hour_start_ms").agg(
+        F.count("*").alias("records"), (F.count("*") - F.count("_delay")).alias("pending"),
+        F.expr("percentile_disc(0.5) within group (order by _delay)").cast("long").alias("p50_ms"),
+        F.expr("percentile_disc(0.99) within group (order by _delay)").cast("long").alias("p99_ms"),
+        F.max("_delay").alias("max_ms"))
+
+
+COMMIT_DELAY_BY_HOUR_SQL = """
+WITH r AS (SELECT DISTINCT kafka_partition, kafka_offset, epoch_us(record_ts) // 1000 AS arrived
+           FROM txn_topic WHERE topic = 'transactions'),
+d AS (
+  SELECT g.group_id, r.arrived, (
+    SELECT min(epoch_us(c.committed_at) // 1000) FROM source_offsets c
+    WHERE c.group_id = g.group_id AND c.topic = 'transactions' AND c.kafka_partition = r.kafka_partition
+      AND c.next_offset > r.kafka_offset) - r.arrived AS delay
+  FROM r, (SELECT DISTINCT group_id FROM source_offsets) g)
+SELECT group_id, arrived - arrived % 3600000 AS hour_start_ms, count(*) AS records, count(*) - count(delay) AS pending,
+       quantile_disc(delay, 0.5) AS p50_ms, quantile_disc(delay, 0.99) AS p99_ms, max(delay) AS max_ms
+FROM d GROUP BY ALL"""
+
+
+def quarantine_replay_job(spark: SparkSession, base: str) -> DataFrame:
+    """The unreadable records of both feeds read again, more tolerantly; what that recovers joins the typed table.
+
+    Known slips of producers are mended (see ``mended_message``); nothing is guessed. The
+    replay runs twice, as it would on a schedule: the second time adds nothing.
+    """
+    feeds = [topic_records(spark, base, table=feed).withColumn("feed", F.lit(feed)) for feed in ("txn_topic", "strict_topic")]
+    quarantine = stage(parse_records(feeds[0].unionByName(feeds[1])).where("not ok")
+                       .select("feed", *COORDS, F.col("value").alias("raw_value")), "quarantine")
+    typed = fresh_dir(spark, "recovered")
+    for _run in range(2):
+        lost = replay_quarantine(quarantine, typed)
+    recovered = spark.read.parquet(typed).withColumn("status", F.lit("recovered"))
+    return recovered.unionByName(lost.withColumn("status", F.lit("lost")), allowMissingColumns=True).select(
+        "feed", *COORDS, "status", *TYPED, "raw_value")
+
+
+def replay_quarantine(quarantine: DataFrame, typed: str) -> DataFrame:
+    """Append the quarantined records that can be mended to the table at ``typed``, each once; returns the others."""
+    spark, key = quarantine.sparkSession, ["feed", *COORDS]
+    read = parse_records(quarantine.withColumn("_mended", mended_message("raw_value")), "_mended").drop("_mended")
+    found = read.where("ok").drop("ok")
+    if path_exists(spark, typed):
+        found = found.join(spark.read.parquet(typed).select(*key), key, "left_anti")
+    found.write.mode("append").parquet(typed)
+    return read.where("not ok").select(*quarantine.columns)
+
+
 def savepoint_reconcile(spark: SparkSession, base: str, group_id: str = TOTALS_GROUP) -> DataFrame:
     """Each savepoint of the running totals against the one before it plus the topic records between the two.
 

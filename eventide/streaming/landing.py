@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.text import hour_bucket
 from eventide.sources.topic import TYPED
+from eventide.streaming.commits import path_exists
 
 COORDS = ["kafka_partition", "kafka_offset"]
 HOUR = "arrival_hour"
@@ -24,12 +25,6 @@ TYPED_SCHEMA = ("kafka_partition int, kafka_offset long, arrival_ms long, txn_id
 QUARANTINE_SCHEMA = "kafka_partition int, kafka_offset long, arrival_ms long, raw_value string, arrival_hour string"
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class Landing:
     """``foreachBatch`` handler landing parsed topic records exactly once."""
 
@@ -41,7 +36,7 @@ class Landing:
         # Explicit schema: a table written from a batch without such rows has no files yet.
         schema = f"kafka_partition int, kafka_offset long, {HOUR} string"
         for path in (self.typed_path, self.quarantine_path):
-            if _exists(spark, path):
+            if path_exists(spark, path):
                 parts.append(spark.read.schema(schema).parquet(path).filter(F.col(HOUR).isin(hours))
                              .select(*COORDS))
         if not parts:

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from eventide.functions.jsonmsg import parse_transaction, transaction_json
+from eventide.functions.jsonmsg import mended_message, parse_transaction, transaction_json
 
 # Message texts made up for the tests, one per parsing rule.
 CASES = [
@@ -77,3 +77,19 @@ def test_failfast_stops_at_an_invalid_record(spark, tmp_path):
     ok = spark.read.parquet(str(tmp_path / "txn_topic.parquet")).filter("record_id = 1")
     ok.write.parquet(str(tmp_path / "good" / "txn_topic.parquet"))
     assert topic.topic_ingest_failfast(spark, str(tmp_path / "good")).count() == 1
+
+
+def test_mended_messages(spark):
+    # Made up for the test: slips that are mended, and others that are not.
+    nan = float("nan")
+    cases = [
+        ("{'userId':'a','amount':1.50}", ("a", 1.5)), ("{'userId':'it\\'s \"x\" \\\\ \\u00e9'}", ('it\'s "x" \\ é', 0.0)),
+        ('{"userId":"it\'s","amount": NaN }', ("it's", nan)), ("[{'userId':1.50,'amount':NaN}]", ("1.50", nan)),
+        (' [ {"userId":"a"} ] junk', ("a", 0.0)), ("{'userId':'[x]'}", ("[x]", 0.0)), ("{'userId':'x\n'}", None),
+        ('{"userId":NaN}', None), ('{"amount":Infinity}', None), ("[{},{}]", None), ("[]", None), ("[[{}]]", None),
+        ('[1]', None), ("{'userId':'a", None), ('[{"userId":"a"}', None), ("{'userId':{'a':1}}", None), ("", None),
+        ("null", None), (None, None), ('{"userId":"\\q"}', None), ("{userId:'a'}", None), ("{'userId':\"a'}", None)]
+    df = spark.createDataFrame([(i, v) for i, (v, _e) in enumerate(cases)], "i int, value string")
+    got = df.select("i", parse_transaction(mended_message("value")).alias("p")).orderBy("i").collect()
+    for (value, expect), row in zip(cases, got):
+        assert str((row.p.user_id, row.p.amount) if row.p.ok else None) == str(expect), value

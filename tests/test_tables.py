@@ -23,7 +23,7 @@ CHECKED = [
     (events, "activity_spans"), (events, "transaction_log"), (events, "inject_late_events"),
     (events, "report_lines"), (topic, "consumer_lag"), (topic, "replay_from_offsets"),
     (topic, "stream_replay"), (outputs, "pane_lines_final"), (events, "resent_transactions"),
-    (topic, "offset_rewinds"), (outputs, "sink_lines_parse"),
+    (topic, "offset_rewinds"), (topic, "commit_delay_by_hour"), (outputs, "sink_lines_parse"),
     (outputs, "late_lines_parse"), (outputs, "late_repair"), (outputs, "totals_continuity_audit"), (streams, "text_sink_roundtrip"),
     (streams, "window_summary_stream"), (streams, "running_totals_stream"), (streams, "window_panes_stream"),
 ]

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from eventide.functions.jsonmsg import parse_transaction
 from eventide.plans import events, topic
-from eventide.sources.topic import topic_transactions
+from eventide.sources.tables import topic_records
+from eventide.sources.topic import parse_records, topic_transactions
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,17 @@ def test_running_totals_from_snapshot(spark, base):
     got = {(r.kafka_partition, r.kafka_offset): (r.user_id, r.running_count, r.running_total)
            for r in topic.running_totals_from_snapshot(spark, base, k).collect()}
     assert got == expect
+
+
+def test_quarantine_replay_handles_every_unreadable_record_once(spark, base):
+    rows = topic.quarantine_replay_job(spark, base).collect()
+    bad = {(feed, r.kafka_partition, r.kafka_offset): r.value for feed in ("txn_topic", "strict_topic")
+           for r in parse_records(topic_records(spark, base, table=feed)).where("not ok").collect()}
+    assert len(rows) == len(bad) and {(r.feed, r.kafka_partition, r.kafka_offset): r.raw_value for r in rows} == bad
+    assert {r.status for r in rows} == {"recovered", "lost"}
+    for r in rows:
+        if r.status == "lost":
+            assert r.user_id is None and r.amount is None
+        elif r.raw_value.startswith("["):
+            (sent,) = json.loads(r.raw_value)
+            assert (r.txn_id, r.category) == (sent["txnId"], sent["category"])
