@@ -130,13 +130,18 @@ def closed_window_summary(df: DataFrame, profile: Profile = Profile(10_000, 5_00
     """
     layout = table_layout(df, order, time_col)
     classified = classify(df, Profile(profile.window_ms, profile.bound_ms, 0), order, time_col, layout)
-    top = layout.extra("max_event_ms")
+    return closed_windows(classified, profile, layout.extra("max_event_ms"), key, order)
+
+
+def closed_windows(classified: DataFrame, profile: Profile, table_max_event_time: int | None,
+                   key: str = "category", order: str = "seq") -> DataFrame:
+    """The on-time count and total of every closed window, from rows tagged by ``classify``."""
     on_time = classified.filter((F.col("lateness") == ON_TIME)
-                                & (F.lit(top) >= F.col("window_end_ms") + F.lit(profile.bound_ms)))
+                                & (F.lit(table_max_event_time) >= F.col("window_end_ms") + F.lit(profile.bound_ms)))
     return (group_totals(on_time, [key, "window_start_ms", "window_end_ms"],
                          amount_or_zero("amount"), order)
             .select("window_start_ms", "window_end_ms", key, "txn_count", "total"))
 
 
 __all__ = ["Profile", "STANDARD", "SCALED", "classify", "with_max_before", "window_panes",
-           "closed_window_summary", "largest_event_time", "table_layout"]
+           "closed_window_summary", "closed_windows", "largest_event_time", "table_layout"]

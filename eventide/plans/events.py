@@ -497,16 +497,24 @@ def window_apply(spark: SparkSession, base: str) -> DataFrame:
 
 
 def report_lines(spark: SparkSession, base: str) -> DataFrame:
-    """All five job results over the table, rendered as their text lines."""
-    summary = window_summary_closed(spark, base).select(
+    """All five job results over the table, rendered as their text lines.
+
+    Rows are classed by lateness once; summaries, panes and late lines all read the classed rows.
+    """
+    df = txn_events(spark, base)
+    layout = lateness.table_layout(df)
+    latest = layout.extra("max_event_ms")
+    classed = stage(lateness.classify(df, STANDARD, layout=layout), "classified")
+    summary = lateness.closed_windows(classed, STANDARD, latest).select(
         F.lit("summary").alias("kind"),
         text.summary_line("window_start_ms", "window_end_ms", "category", "txn_count", "total").alias("line"))
     totals = running_totals(spark, base).select(
         F.lit("running").alias("kind"), text.running_line("user_id", "running_count", "running_total").alias("line"))
-    panes = window_panes(spark, base).select(
+    panes = lateness.window_panes(classed, STANDARD, table_max_event_time=latest).select(
         F.lit("pane").alias("kind"),
         text.pane_line("window_start_ms", "window_end_ms", "category", "txn_count").alias("line"))
-    late = late_audit_lines(spark, base).select(F.lit("late").alias("kind"), "line")
+    late = classed.filter(F.col("lateness") == lateness.TOO_LATE).select(
+        F.lit("late").alias("kind"), text.late_line("user_id", "category", "amount", "event_time_ms").alias("line"))
     feed = activity_feed(spark, base).select(
         "kind",
         F.when(F.col("kind") == "activity", text.activity_line("user_id", "amount"))
