@@ -24,17 +24,18 @@ from pyspark.sql import functions as F
 
 from eventide.config import stage
 
-# How byte-level tokenizers split a text before merging.
-WORD_PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++\z|\s+(?!\S)|\s"""
-# Runs of white space too long for the pattern's engine to step back from.
-LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{100000,}")
+# How byte-level tokenizers split a text before merging, but for gaps before a word: without
+# looking ahead, the pattern needs no steps back and runs twice as fast.
+WORD_PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+# Gaps of which the last character belongs to the word after them.
+WIDE_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{2,}+")
 
 
 def byte_pair_encoding(tokenizer: str) -> tiktoken.Encoding:
     """The fast encoder with the same ids as a byte-level tokenizer's JSON file.
 
     It merges pairs in the order of their ids, so the file's merges must be in that order.
-    Added tokens that a text spells out get their single ids with ``allowed_special="all"``.
+    Whole texts go through ``encoded``, which cuts them at wide gaps and added tokens first.
     """
     content = json.loads(tokenizer)
     vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
@@ -53,14 +54,20 @@ def byte_pair_encoding(tokenizer: str) -> tiktoken.Encoding:
 
 
 def encoded(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    """The ids of a text in which added tokens may be spelled out.
-
-    A long gap before a word is encoded without its last character, which belongs to the word.
-    """
-    added = tuple(encoding.special_tokens_set)
-    edges = [0, *(gap.end() - 1 for gap in LONG_GAP.finditer(text)
-                  if gap.end() < len(text) and not text.startswith(added, gap.end())), len(text)]
-    return [i for a, b in zip(edges, edges[1:]) for i in encoding.encode(text[a:b], allowed_special="all")]
+    """The ids of a text; added tokens that it spells out get their single ids."""
+    added = sorted(encoding.special_tokens_set, key=len, reverse=True)
+    if any(token in text for token in added):
+        parts = re.split(f"({'|'.join(map(re.escape, added))})", text)
+        return [i for n, part in enumerate(parts) for i in (
+            [encoding.encode_single_token(part)] if n % 2 else _encoded_words(encoding, part))]
+    return _encoded_words(encoding, text)
+
+
+def _encoded_words(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    edges = [0, *(gap.end() - 1 for gap in WIDE_GAP.finditer(text) if gap.end() < len(text)), len(text)]
+    if len(edges) == 2:
+        return encoding.encode_ordinary(text)
+    return [i for a, b in zip(edges, edges[1:]) for i in encoding.encode_ordinary(text[a:b])]
 
 
 def token_pieces(text: Column, tokenizer: str, end_id: int, length: int) -> Column:

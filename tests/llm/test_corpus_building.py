@@ -97,8 +97,8 @@ def test_packed_tokens_are_those_of_the_tokenizer(spark):
     fast, rng = byte_pair_encoding(tokenizer.to_str()), random.Random(2)
     for _ in range(300):
         text = "".join(rng.choices([*" \n\t\x1c\x85\xa0ab1'!é日", "<|endoftext|>"], k=30))
-        assert fast.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
-    # Gaps longer than the split pattern can step back from.
+        assert encoded(fast, text) == tokenizer.encode(text, add_special_tokens=False).ids
+    # Very long gaps.
     for text in ("a" + " " * 1_000_000 + "b", "\n" * 1_100_000 + "<|endoftext|>b", " " * 1_100_000):
         assert encoded(fast, text) == tokenizer.encode(text, add_special_tokens=False).ids
     rows = [(1, "word " * 5000), (2, None), (2, ""), (None, "a b"), (3, "long text " * 20), (4, "a<|endoftext|> b")]
