@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventide.config import stage
@@ -39,17 +39,45 @@ CROWD_SHARE = 0.25
 BLOCK_ROWS = 4096
 
 
+def _matrix(packed: pd.Series) -> np.ndarray:
+    """Rows of numbers that tables carry as bytes, which cost far less to move than arrays."""
+    return np.frombuffer(b"".join(packed), np.float64).reshape(len(packed), -1)
+
+
+def _unit_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors of length one, as bytes; rows whose vector cannot be compared are left out."""
+    for batch in batches:
+        vectors = batch.column(2)
+        lengths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        filled = np.flatnonzero(lengths)
+        starts = (np.cumsum(lengths) - lengths)[filled]
+        numbers = vectors.flatten().to_numpy(zero_copy_only=False)
+        usable, units = np.zeros(0, bool), [b""] * len(batch)
+        if len(filled):
+            # scaled by the largest component first, so that no square overflows or vanishes
+            largest = np.maximum.reduceat(np.abs(numbers), starts)
+            usable = np.isfinite(largest) & (largest > 0)
+            scaled = numbers / np.repeat(np.where(usable, largest, 1.0), lengths[filled]) + 0.0
+            with np.errstate(all="ignore"):
+                scaled /= np.repeat(np.sqrt(np.add.reduceat(scaled * scaled, starts)), lengths[filled])
+            units = [scaled[a : a + n].tobytes() for a, n in zip(starts[usable], lengths[filled][usable])]
+        kept = pa.array(filled[usable])
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(kept), batch.column(1).take(kept), pa.array(units[: len(kept)], pa.binary())],
+            ["id", "group", "unit"])
+
+
 def _directions(tree: int, depth: int, size: int, seed: int) -> np.ndarray:
     """One random direction for each of the next ``LEVELS`` levels of a tree."""
     return np.random.default_rng([seed, tree, depth, size]).normal(size=(size, LEVELS))
 
 
-def _fit_node(sample: pd.DataFrame, leaf_rows: int, overlap: float, seed: int) -> np.ndarray:
+def _fit_node(sample: pd.DataFrame, leaf_rows: int, overlap: float, seed: int) -> bytes:
     """Lower and upper edge of the overlap for each of a node's splits, in heap order.
 
     Parts that hold ``leaf_rows`` vectors at most, by the sample's share, stay whole.
     """
-    vectors = np.stack(sample["unit"].to_numpy())
+    vectors = _matrix(sample["unit"])
     heights = vectors @ _directions(sample["tree"][0], sample["depth"][0], vectors.shape[1], seed)
     edges = np.full((2**LEVELS - 1, 2), np.nan)
     inside = {0: np.arange(len(vectors))}
@@ -61,17 +89,17 @@ def _fit_node(sample: pd.DataFrame, leaf_rows: int, overlap: float, seed: int) -
         at = heights[rows, int(np.log2(split + 1))]
         low, high = edges[split] = np.quantile(at, [0.5 - overlap / 2, 0.5 + overlap / 2])
         inside |= {2 * split + 1: rows[at <= high], 2 * split + 2: rows[at >= low]}
-    return edges.ravel()
+    return edges.tobytes()
 
 
 def _routed(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
     """Send every vector down its node's splits; those in an overlap go both ways."""
     for batch in batches:
         rows = batch.to_pandas()
-        for (tree, depth), part in rows.groupby(["tree", "depth"]):
-            vectors = np.stack(part["unit"].to_numpy())
+        for (tree, depth, _), part in rows.groupby(["tree", "depth", rows["unit"].str.len()]):
+            vectors = _matrix(part["unit"])
             heights = vectors @ _directions(tree, depth, vectors.shape[1], seed)
-            edges = np.stack(part["edges"].to_numpy()).reshape(len(part), -1, 2)
+            edges = _matrix(part["edges"]).reshape(len(part), -1, 2)
             at, split = np.arange(len(part)), np.zeros(len(part), int)
             for level in range(LEVELS):
                 low, high = edges[at, split].T
@@ -86,23 +114,23 @@ def _routed(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordB
             yield pa.RecordBatch.from_pandas(out, schema=_NODE_TYPES, preserve_index=False)
 
 
-_NODE = "id bigint, group bigint, tree int, unit array<double>, node bigint, depth int"
+_NODE = "id bigint, group bigint, tree int, unit binary, node bigint, depth int"
 _NODE_TYPES = pa.schema([("id", pa.int64()), ("group", pa.int64()), ("tree", pa.int32()),
-                         ("unit", pa.list_(pa.float64())), ("node", pa.int64()), ("depth", pa.int32())])
+                         ("unit", pa.binary()), ("node", pa.int64()), ("depth", pa.int32())])
 
 
 def _leaves(vectors: DataFrame, trees: int, leaf_rows: int, overlap: float, seed: int) -> Iterator[DataFrame]:
     """Grow the forest; each pass yields the nodes that have become leaves."""
     keys = ["group", "tree", "node", "depth"]
-    nodes = (vectors.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-             .withColumns({"node": F.lit(1).cast("long"), "depth": F.lit(0)}).select("id", "group", "tree", "unit", "node", "depth"))
-    while True:
-        sizes = stage(nodes.groupBy(*keys).count(), "tree-sizes")
-        large = sizes.where(F.col("count") > leaf_rows)
-        yield nodes.join(large, keys, "left_anti")
-        number = large.count()
-        if not number:
-            return
+    roots = {"tree": F.explode(F.sequence(F.lit(0), F.lit(trees - 1))), "node": F.lit(1).cast("long"), "depth": F.lit(0)}
+    sizes = stage(vectors.groupBy("group").count(), "group-sizes")
+    large = sizes.where(F.col("count") > leaf_rows)
+    # a group that fits into one leaf is the same in all trees
+    yield (vectors.join(large, "group", "left_anti")
+           .select("id", "group", F.lit(0).alias("tree"), "unit", F.lit(1).cast("long").alias("node"), F.lit(0).alias("depth")))
+    nodes = vectors.select("id", "group", "unit").join(large.select("group"), "group", "left_semi").withColumns(roots)
+    large = large.withColumns(roots)
+    while number := large.count():
         large = F.broadcast(large) if number <= BROADCAST_NODES else large
         chance = F.pmod(F.xxhash64("id", "tree", "depth"), F.lit(1 << 30)) / float(1 << 30)
         sample = nodes.join(large, keys).where(chance * F.col("count") < SAMPLED_ROWS)
@@ -112,15 +140,17 @@ def _leaves(vectors: DataFrame, trees: int, leaf_rows: int, overlap: float, seed
             return out.assign(edges=[_fit_node(part.reset_index(drop=True), leaf_rows, overlap, seed)])
 
         splits = stage(sample.select(*keys, "count", "unit").groupBy(*keys).applyInPandas(
-            fitted, "group bigint, tree int, node bigint, depth int, edges array<double>"), "tree-splits")
+            fitted, "group bigint, tree int, node bigint, depth int, edges binary"), "tree-splits")
         splits = F.broadcast(splits) if number <= BROADCAST_NODES else splits
         grown = nodes.join(splits, keys).mapInArrow(lambda batches: _routed(batches, seed), _NODE)
         nodes = stage(grown, "tree-nodes")
+        large = stage(nodes.groupBy(*keys).count(), "tree-sizes").where(F.col("count") > leaf_rows)
+        yield nodes.join(large, keys, "left_anti")
 
 
 def _compared(leaf: pd.DataFrame, least: float) -> pd.DataFrame:
     """For each vector of a leaf, the others that are near enough."""
-    vectors, ids = np.stack(leaf["unit"].to_numpy()), leaf["id"].to_numpy()
+    vectors, ids = _matrix(leaf["unit"]), leaf["id"].to_numpy()
     found = []
     for start in range(0, len(ids), 1024):
         near = vectors[start : start + 1024] @ vectors.T >= least
@@ -131,7 +161,7 @@ def _compared(leaf: pd.DataFrame, least: float) -> pd.DataFrame:
 
 def _leaf_crowds(leaf: pd.DataFrame, least: float, crowd_rows: float) -> pd.DataFrame:
     """Centres of the crowds that a leaf holds a part of."""
-    vectors, found = np.stack(leaf["unit"].to_numpy()), []
+    vectors, found = _matrix(leaf["unit"]), []
     near = vectors @ vectors.T >= least
     while (sizes := near.sum(axis=1)).max() >= crowd_rows:
         members = near[sizes.argmax()].copy()
@@ -153,7 +183,7 @@ def _placed(batches: Iterator[pa.RecordBatch], centres: dict[int, list[tuple[int
         for group, at in rows.groupby("group").indices.items():
             if group in centres:
                 names = np.array([name for name, _ in centres[group]])
-                cosines = np.stack(rows["unit"].to_numpy()[at]) @ np.stack([c for _, c in centres[group]]).T
+                cosines = _matrix(rows["unit"].iloc[at]) @ np.stack([c for _, c in centres[group]]).T
                 crowd[at] = np.where(cosines.max(axis=1) >= least, names[cosines.argmax(axis=1)], -1)
                 for i, near in zip(at, cosines >= reach):
                     around[i] = names[near]
@@ -172,7 +202,7 @@ def _crowds(vectors: DataFrame, leaf_rows: int, overlap: float, least: float, se
     while True:
         placed = stage(vectors.mapInArrow(
             lambda batches: _placed(batches, centres, least),
-            "id bigint, group bigint, unit array<double>, copies bigint, crowd bigint, around array<bigint>"), "crowds")
+            "id bigint, group bigint, unit binary, copies bigint, crowd bigint, around array<bigint>"), "crowds")
         rest = placed.where("crowd < 0")
         large = rest.groupBy("group").count().where(F.col("count") > leaf_rows).select("group")
         found = []
@@ -217,7 +247,7 @@ def _block_links(block: pd.DataFrame, least: float) -> pd.DataFrame:
     sides = [block] * 2 if whole else [block[block["side"] == block[s]] for s in ("low", "high")]
     if not all(map(len, sides)):
         return pd.DataFrame(columns=["id", "others", "hub"])
-    (a, b), (left, right) = sides, (np.stack(s["unit"].to_numpy()) for s in sides)
+    (a, b), (left, right) = sides, (_matrix(s["unit"]) for s in sides)
     near = np.concatenate([left[i : i + 1024] @ right.T >= least for i in range(0, len(left), 1024)])
     if whole:
         np.fill_diagonal(near, False)
@@ -258,25 +288,11 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: s
     All links of vectors in crowds are found. Those between other vectors are found
     with high probability, not surely: a pair is missed if all ``trees`` separate it.
     """
-    numbers = F.col("_v")
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(label).alias("label"),
                           F.col(vector).cast("array<double>").alias("_v")).where("id is not null")
-    finite = F.forall(numbers, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    largest = F.array_max(F.transform(numbers, F.abs))
-
-    def divided(values: Column, by: Column) -> Column:
-        # through an array of one, so that the divisor is worked out once and not for every component
-        return F.transform(F.array(by), lambda d: F.transform(values, lambda x: x / d))[0]
-
-    # scaled by the largest component first, so that no square overflows or vanishes
-    unit = F.transform(F.array(divided(numbers, largest)), lambda scaled: divided(
-        scaled, F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))))[0]
-    usable = F.col("label").isNotNull() & finite & (F.size(numbers) > 0) & (largest > 0)
-    usable_rows = rows.where(usable).select(
-        "id", F.xxhash64("label", F.size(numbers)).alias("group"),
-        unit.alias("unit"))
-    named = stage(usable_rows.withColumn("content", F.sha2(F.concat_ws(",", F.col("unit").cast("array<string>")), 256)),
-                  "unit-vectors")
+    units = rows.where("label is not null").select("id", F.xxhash64("label", F.size("_v")).alias("group"), "_v").mapInArrow(
+        _unit_vectors, "id bigint, group bigint, unit binary")
+    named = stage(units.withColumn("content", F.sha2("unit", 256)), "unit-vectors")
     classes = stage(named.groupBy("group", "content").agg(F.min("id").alias("first"), F.countDistinct("id").alias("copies")),
                     "vector-classes")
     distinct = (named.join(classes, ["group", "content"]).where("id = first").select("id", "group", "unit", "copies")
@@ -286,8 +302,7 @@ def near_duplicate_vectors(vectors: DataFrame, *, key: str = "vec_id", vector: s
 
     near = None
     for leaves in _leaves(placed.where("crowd < 0"), trees, leaf_rows, overlap, seed):
-        # a group that fits into one leaf is the same in all trees
-        found = leaves.where("depth > 0 or tree = 0").select("id", "group", "tree", "node", "depth", "unit").groupBy("group", "tree", "node", "depth").applyInPandas(
+        found = leaves.groupBy("group", "tree", "node", "depth").applyInPandas(
             lambda leaf: _compared(leaf, least_cosine), "id bigint, near array<bigint>")
         found = stage(found, "near-vectors")
         near = found if near is None else near.union(found)
