@@ -6,11 +6,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
+# Bytes of one Arrow batch; Python workers keep the memory of the largest they have seen.
+BATCH_BYTES = 4 << 20
 # Texts are handled in pieces of about this many bytes, to bound temporary arrays.
 CHUNK_BYTES = 1 << 20
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send texts to Python workers in batches of a few megabytes, from now on in this session."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of a text column and the offsets of its rows; null reads as empty."""
     texts = texts.fill_null("").cast(pa.large_string())

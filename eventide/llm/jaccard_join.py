@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.config import stage
+from eventide.llm.buffers import bound_batches
 from eventide.llm.components import connected_components
 from eventide.llm.shingles import shingle_sets
 
@@ -185,12 +186,21 @@ def _candidate_links(classes: DataFrame, percent: int) -> DataFrame:
 
 def _cluster_links(texts: DataFrame, clusters: DataFrame, width: int, percent: int) -> DataFrame:
     """Search every cluster's texts for links, in blocks where a cluster is large."""
-    sizes = clusters.groupBy("component_id").agg(F.sum("n_shingles").alias("total"))
-    blocks = F.ceil(F.col("total") / BLOCK_SHINGLES).cast("int")
-    dealt = (clusters.join(sizes, "component_id").withColumn("blocks", blocks)
-             .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .select("id", "component_id", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
+    # sets that can link are in the same band of sizes or in neighbouring ones
+    width_of_band = 1.001 * math.log(100 / min(percent, 99))
+    banded = clusters.withColumn("band", F.floor(F.log("n_shingles") / width_of_band))
+    cluster = Window.partitionBy("component_id")
+    rising = cluster.orderBy("band")
+    bands = (banded.groupBy("component_id", "band").agg(F.sum("n_shingles").alias("total"))
+             .withColumns({"whole": F.sum("total").over(cluster) <= BLOCK_SHINGLES, "blocks": F.ceil(F.col("total") / BLOCK_SHINGLES)})
+             .withColumn("end", F.sum("blocks").over(rising)).withColumn("first", F.col("end") - F.col("blocks"))
+             .withColumns({"from": F.when(F.lag("band").over(rising) == F.col("band") - 1, F.lag("first").over(rising)).otherwise(F.col("first")),
+                           "to": F.when(F.lead("band").over(rising) == F.col("band") + 1, F.lead("end").over(rising)).otherwise(F.col("end"))}))
+    others = F.when(F.col("whole"), F.array(F.lit(0).cast("long"))).otherwise(F.sequence("from", F.col("to") - 1))
+    dealt = (banded.join(bands, ["component_id", "band"])
+             .withColumn("side", F.when(F.col("whole"), 0).otherwise(F.col("first") + F.pmod(F.xxhash64("id"), F.col("blocks"))))
+             .withColumn("other", F.explode(others))
+             .select("id", "n_shingles", "component_id", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -204,7 +214,8 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, width: int, percent: i
     members = texts.join(wanted, "id", "left_semi")
     # different texts may share a key, and all of them are searched; those without words link with nothing
     rows = (members.mapInArrow(sets, "id bigint, content binary, shingles array<bigint>").where(F.size("shingles") > 0)
-            .dropDuplicates(["id", "content"]).drop("content").join(dealt, "id"))
+            .dropDuplicates(["id", "content"]).drop("content").withColumn("n_shingles", F.size("shingles").cast("long"))
+            .join(dealt, ["id", "n_shingles"]).drop("n_shingles"))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
         ids = block["id"].to_numpy()
@@ -224,6 +235,7 @@ def jaccard_groups(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     key get no component. Rows that share a key are one member of the group, so their
     links add up. Shingles are compared by 64-bit hashes.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     common = _common_shingles(texts.select("text"), width)
     kind = "id bigint, n_shingles bigint, content binary, firsts array<bigint>"
@@ -234,7 +246,7 @@ def jaccard_groups(documents: DataFrame, *, key: str = "doc_id", text: str = "te
     classes = stage(filled.groupBy("content").agg(F.min(F.struct("id", "n_shingles", "firsts")).alias("least"))
                     .select("content", "least.*"), "shingle-classes")
     clusters = stage(connected_components(_candidate_links(classes, percent), "a", "b")
-                     .join(classes.groupBy("id").agg(F.sum("n_shingles").alias("n_shingles")), "id"), "shingle-clusters")
+                     .join(classes.select("id", "n_shingles").distinct(), "id"), "shingle-clusters")
     # described again rather than kept: the first shingles of all documents take much room
     summaries = stage(described.drop("firsts"), "shingle-summaries")
     links = _cluster_links(texts.join(classes.select("id"), "id", "left_semi"), clusters, width, percent)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventide.llm.buffers import chunks, text_buffers
+from eventide.llm.buffers import bound_batches, chunks, text_buffers
 
 BUCKET_BITS = 16
 UNDETERMINED = "und"
@@ -97,6 +97,7 @@ def train_language_model(labelled: DataFrame, text: str = "text", lang: str = "l
     confidence below which a prediction is rejected, so that about
     ``rejected_share`` of the texts it recognises rightly would go.
     """
+    bound_batches(labelled.sparkSession)
     labelled = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:

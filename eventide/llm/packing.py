@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.config import stage
+from eventide.llm.buffers import bound_batches
 
 # How byte-level tokenizers split a text before merging, but for gaps before a word: without
 # looking ahead, the pattern needs no steps back and runs twice as fast.
@@ -176,6 +177,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, *, key: str = "doc
     Every input row is packed, also rows with null or repeated keys; an empty table
     gives no rows. Other columns of ``documents`` are not carried.
     """
+    bound_batches(documents.sparkSession)
     tokenizer = Path(tokenizer_file).read_text(encoding="utf-8")
     pieces = (documents.select(F.col(key), token_pieces(F.col(text), tokenizer, end_id, capacity).alias("_p"))
               .select(key, F.inline("_p")))

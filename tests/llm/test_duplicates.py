@@ -5,9 +5,10 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 
 from corpus_pipeline import distinct_documents
-from eventide.llm import embedding_duplicates
+from eventide.llm import embedding_duplicates, jaccard_join
 from eventide.llm.components import connected_components
 from eventide.llm.embedding_duplicates import near_duplicate_vectors
 from eventide.llm.jaccard_join import jaccard_groups, linked_sets
@@ -69,7 +70,9 @@ def _shingles(text, width=4):
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
 
 
-def test_jaccard_groups_match_brute_force(spark):
+@pytest.mark.parametrize("block", [1_000_000, 400])
+def test_jaccard_groups_match_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", block)
     rng = random.Random(5)
     passage = " ".join(rng.choices("abcdefghij", k=40))
     texts = [None, "", "One two", "one TWO", "one", " \t\n"]
