@@ -30,7 +30,7 @@ from eventide.llm.shingles import shingle_sets
 # shingles gives the same links; this one keeps common passages out of the search.
 COMMON_SHINGLES = 500_000
 # Shingles of a cluster's texts held in one task; larger clusters are compared block by block.
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 2_500_000
 # Inverted lists up to this length are paired outright, at most four pairs for each entry.
 SHORT_LIST = 8
 # Texts up to this many are fetched for the search by broadcast of their ids (8 bytes each).
@@ -205,16 +205,16 @@ def _cluster_links(texts: DataFrame, clusters: DataFrame, width: int, percent: i
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [s.view(np.int64) for s in shingle_sets(batch.column(1), width)]
-            contents = pa.array([_content(s.view(np.uint64)) for s in found], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), contents, pa.array(found, pa.list_(pa.int64()))], ["id", "content", "shingles"])
+                [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     wanted = clusters.select("id")
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_IDS else wanted
-    members = texts.join(wanted, "id", "left_semi")
+    # repeated rows go while they are texts, which take half the room of their shingles
+    members = texts.join(wanted, "id", "left_semi").distinct()
     # different texts may share a key, and all of them are searched; those without words link with nothing
-    rows = (members.mapInArrow(sets, "id bigint, content binary, shingles array<bigint>").where(F.size("shingles") > 0)
-            .dropDuplicates(["id", "content"]).drop("content").withColumn("n_shingles", F.size("shingles").cast("long"))
+    rows = (members.mapInArrow(sets, "id bigint, shingles array<bigint>").where(F.size("shingles") > 0)
+            .withColumn("n_shingles", F.size("shingles").cast("long"))
             .join(dealt, ["id", "n_shingles"]).drop("n_shingles"))
 
     def search(block: pd.DataFrame) -> pd.DataFrame:
