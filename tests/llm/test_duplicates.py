@@ -11,7 +11,7 @@ from corpus_pipeline import distinct_documents
 from eventide.llm import embedding_duplicates, jaccard_join
 from eventide.llm.components import connected_components
 from eventide.llm.embedding_duplicates import near_duplicate_vectors
-from eventide.llm.jaccard_join import jaccard_groups, linked_sets
+from eventide.llm.jaccard_join import jaccard_groups, linked_sets, possible_links
 
 
 def _components(ids, links):
@@ -109,3 +109,13 @@ def test_blocks_of_two_sides_link_only_across():
     assert list(linked_sets([same, same + np.uint64(1)], np.array([0, 0]), 85)) != []
     links = list(linked_sets([same, same, same], np.array([0, 0, 1]), 85))
     assert len(links) == 2 and all({0, 1} != set(link) for link in links)
+
+
+def test_sets_that_share_one_rare_shingle_are_no_candidates():
+    rng = np.random.default_rng(6)
+    sets = [np.unique(np.append(rng.integers(1, 1 << 60, size), 0)) for size in rng.integers(90, 110, 40)]
+    # one near copy among texts that have only their first shingle in common
+    sets.append(np.sort(np.append(sets[7][:-5], rng.integers(1, 1 << 60, 5))))
+    firsts = [s[: len(s) - jaccard_join.least_overlap(len(s), 85) + 1] for s in sets]
+    links = list(possible_links(np.array([len(s) for s in sets]), firsts, 85))
+    assert [set(link) for link in links] == [{7, 40}]
