@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.config import stage
-from eventide.llm.jaccard_join import jaccard_groups
+from eventide.llm.jaccard_join import jaccard_groups, small_ids
 from eventide.llm.language import predict_language, train_language_model
 from eventide.llm.mixing import mix_sources
 from eventide.llm.packing import pack_documents
@@ -37,7 +37,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = jaccard_groups(numbered, key="_row", width=5, percent=80).join(numbered.select("_row", "doc_id"), "_row")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return numbered.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    # mostly far fewer rows go than stay, so their ids are the shorter list
+    copies = stage(numbered.select("_row").join(first.select("first._row"), "_row", "left_anti"), "document-copies")
+    return numbered.join(small_ids(copies), "_row", "left_anti").select(*docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 import os
+import time
 from collections import Counter
 
 import duckdb
 import pytest
 
+from eventide.config import SHUFFLE_CLEANUP, stage
 from eventide.plans import events, outputs, streams, topic
 
 TABLES = ["txn_events", "txn_topic", "state_snapshots", "source_offsets", "sink_lines"]
@@ -77,3 +79,16 @@ BATCH_ONLY = [(m, n) for m, n in CHECKED if m is not streams]
 @pytest.mark.parametrize("module,name", BATCH_ONLY, ids=[n for _m, n in BATCH_ONLY])
 def test_matches_duckdb_on_odd_rows(spark, duck_odd, module, name):
     _check(spark, *duck_odd, module, name)
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    def shuffle_files():
+        blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in blocks.mkString("\n").split("\n") if "/shuffle_" in name}
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP)
+    table = stage(spark.range(1000).repartition(3), "shuffled")
+    deadline = time.time() + 10
+    while shuffle_files() - before and time.time() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.count() == 1000 and spark.conf.get(SHUFFLE_CLEANUP) == setting
