@@ -61,3 +61,13 @@ def test_ranges_are_written_by_several_tasks(spark):
     files = stage_in_order(spark.range(100), "id", path, batches=2, rows_per_file=10)
     assert files == 5 and len(spark.read.parquet(path).inputFiles()) == 10
     assert spark.read.parquet(path).count() == 100
+
+
+def test_parsing_a_batch_is_shared_between_tasks(spark):
+    assert stage_in_order(spark.range(200_000), "id", fresh_dir(spark, "ranges"), batches=2) == 2
+
+
+def test_copies_leave_the_topic_before_its_files_are_planned(spark, base):
+    records = topic_streams._topic(spark, base)
+    assert records.count() == 24
+    assert "Exchange" not in records._jdf.queryExecution().toString()
