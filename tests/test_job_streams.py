@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 import pytest
 
 from eventide.config import fresh_dir
@@ -12,6 +13,7 @@ from eventide.plans import topic, topic_streams
 from eventide.plans.topic_streams import run_with_restart
 from eventide.streaming import jobs
 from eventide.streaming.replay import stage_in_order
+from eventide.streaming.running import RunningTotals
 
 TOPIC_TYPES = ("record_id long, topic string, kafka_partition int, kafka_offset long, msg_key string, "
                "value string, record_ts timestamp_ntz")
@@ -71,3 +73,23 @@ def test_copies_leave_the_topic_before_its_files_are_planned(spark, base):
     records = topic_streams._topic(spark, base)
     assert records.count() == 24
     assert "Exchange" not in records._jdf.queryExecution().toString()
+
+
+def test_running_totals_ask_for_a_users_state_once():
+    class State:
+        value, calls = None, []
+
+        def get(self):
+            self.calls.append("get")
+            return self.value
+
+        def update(self, value):
+            self.calls.append("update")
+            self.value = value
+    totals, found = RunningTotals("user", ["time", "place"], "amount", ["place"]), []
+    totals.state = State()
+    for rows in ([(2, 1, 0.5), (1, 2, 1.25), (1, 1, 2.0)], [(3, 1, 4.0)]):
+        parts = [pd.DataFrame([row], columns=["time", "place", "amount"]) for row in rows]
+        found += [tuple(r) for out in totals.handleInputRows(("u",), iter(parts), None) for r in out.to_numpy()]
+    assert found == [(1, "u", 1, 2.0), (2, "u", 2, 3.25), (1, "u", 3, 3.75), (1, "u", 4, 7.75)]
+    assert State.calls == ["get", "update"] * 2 and totals.state.value == (4, 7.75, 3)
