@@ -6,6 +6,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql.types import StringType
 
 from eventide.config import fresh_dir
 from eventide.operators.lateness import Profile
@@ -13,7 +14,7 @@ from eventide.plans import topic, topic_streams
 from eventide.plans.topic_streams import run_with_restart
 from eventide.streaming import jobs
 from eventide.streaming.replay import stage_in_order
-from eventide.streaming.running import RunningTotals
+from eventide.streaming.running import GroupedTotals, RunningTotals
 
 TOPIC_TYPES = ("record_id long, topic string, kafka_partition int, kafka_offset long, msg_key string, "
                "value string, record_ts timestamp_ntz")
@@ -93,3 +94,27 @@ def test_running_totals_ask_for_a_users_state_once():
         found += [tuple(r) for out in totals.handleInputRows(("u",), iter(parts), None) for r in out.to_numpy()]
     assert found == [(1, "u", 1, 2.0), (2, "u", 2, 3.25), (1, "u", 3, 3.75), (1, "u", 4, 7.75)]
     assert State.calls == ["get", "update"] * 2 and totals.state.value == (4, 7.75, 3)
+
+
+def test_users_of_a_group_share_one_state():
+    class State:
+        value, calls = None, []
+
+        def get(self):
+            self.calls.append("get")
+            return self.value
+
+        def update(self, value):
+            self.calls.append("update")
+            self.value = value
+    totals, found = GroupedTotals("user", ["time", "place"], "amount", ["place"], StringType()), []
+    totals.state = State()
+    totals.handleInitialState((7,), pd.DataFrame([("b", 5, 10.0, 0)], columns=["user", "txn_count", "amount_total",
+                                                                             "last_order"]), None)
+    for rows in ([("a", 2, 1, 0.5), (None, 1, 2, 1.25), ("a", 1, 1, 2.0)], [("b", 3, 1, 4.0), ("a", 4, 9, 0.25)]):
+        parts = [pd.DataFrame([row], columns=["user", "time", "place", "amount"]) for row in rows]
+        found += [tuple(r) for out in totals.handleInputRows((7,), iter(parts), None) for r in out.to_numpy()]
+    assert sorted(found, key=str) == sorted([(1, "a", 1, 2.0), (1, "a", 2, 2.5), (2, None, 1, 1.25), (1, "b", 6, 14.0),
+                                             (9, "a", 3, 2.75)], key=str)
+    assert State.calls == ["get", "update"] * 3
+    assert totals.state.value == (["b", "a", None], [6, 3, 1], [14.0, 2.75, 1.25], [3, 4, 1])
