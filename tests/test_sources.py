@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from eventide.sources.generate import generate_transactions
@@ -37,3 +38,9 @@ def test_console_prints_every_line(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(jobs, "print_lines", lambda lines: printed.extend(r.line for r in lines.collect()))
     jobs.FanOut(str(tmp_path), {"copy": ("parquet", lambda b: b, [])}, console=True)(df, 0)
     assert sorted(printed) == sorted(f"line {i}" for i in range(50))
+
+
+def test_lines_are_printed_by_the_batch(capsys):
+    batches = [pa.record_batch({"line": lines}) for lines in (["a", "b\nc"], ["d"])]
+    assert [len(b) for b in jobs.line_printer()(batches)] == [0, 0]
+    assert capsys.readouterr().out == "a\nb\nc\nd\n"
