@@ -24,7 +24,8 @@ SURROGATE_KEY_VARIABLE = "SURROGATE_KEY"
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose language is recognised, and state it in ``lang``."""
-    found = docs.withColumn("_found", predict_language(F.col("text"), train_language_model(docs)))
+    # as rows of an array, since a filter on the prediction itself would have every text read by it twice
+    found = docs.select("*", F.explode(F.array(predict_language(F.col("text"), train_language_model(docs)))).alias("_found"))
     return found.where("_found.accepted").withColumn("lang", F.col("_found.lang")).select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from eventide.config import fresh_dir
 from eventide.llm.fingerprint import fingerprint, likeness
 from eventide.llm.language import predict_language, train_language_model
@@ -113,3 +114,14 @@ def test_url_examples_share_no_site_with_the_pages_to_judge(spark, data_dir):
         return {r[0] for r in urls.select(name).distinct().collect()} - {""}
 
     assert not sites(labelled_urls(spark)) & sites(spark.read.parquet(f"{data_dir}/sf0.1/pages.parquet"))
+
+
+def test_known_language_reads_every_text_once(spark, capsys):
+    rows = [(i, _text(lang, i), lang, "web", 300) for i, lang in enumerate([*WORDS] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    kept = known_language(spark, docs, "")
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython [") == 1
+    assert kept.columns == docs.columns
+    found = {(r.doc_id, r.lang) for r in kept.collect()}
+    assert found and found <= {(r[0], r[2]) for r in rows}
